@@ -33,7 +33,7 @@ def cumulative_band(
 
     ``per_shard`` holds ``(shard, *keys, n)``; ``order`` is :func:`shard_order`.
     """
-    total = order.agg(F.max("prefix_size").alias("_shards"))
+    shards = order.select(F.max("prefix_size")).scalar()
     indexed = per_shard.join(F.broadcast(order), shard)
     by_key = Window.partitionBy(*keys).orderBy("prefix_size")
     running = indexed.select(
@@ -42,11 +42,11 @@ def cumulative_band(
         F.sum("n").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
         F.lead("prefix_size").over(by_key).alias("_next"),
     )
-    banded = running.where(F.abs(F.col("n") - F.lit(centre)) < F.lit(radius)).crossJoin(F.broadcast(total))
+    banded = running.where(F.abs(F.col("n") - F.lit(centre)) < F.lit(radius))
     spans = banded.select(
         *keys,
         "n",
-        F.explode(F.sequence(F.col("prefix_size"), F.coalesce(F.col("_next") - 1, F.col("_shards")))).alias(
+        F.explode(F.sequence(F.col("prefix_size"), F.coalesce(F.col("_next") - 1, shards))).alias(
             "prefix_size"
         ),
     )

@@ -17,10 +17,13 @@ SCALE_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loomstat") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loomstat", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the settings the jobs rely on (UTC timestamps, adaptive execution)."""
     builder = SparkSession.builder.master(master).appName(app)
     builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in SCALE_CONF.items():
         builder = builder.config(key, value)
