@@ -230,6 +230,12 @@ TOKENIZER_MODE_SUMMARY = (
     + ") GROUP BY mode, token) GROUP BY mode"
 )
 
+STREAMING_SHARD_ARRIVALS = (
+    "SELECT shard, date_trunc('hour', landed_at) AS window_start, count(*)::BIGINT AS files, "
+    "sum(strlen(text))::BIGINT AS bytes FROM (SELECT DISTINCT file_id, shard, text, landed_at FROM wiki_files) "
+    "GROUP BY ALL"
+)
+
 QUERIES = {
     "raw_word_count": RAW_WORD_COUNT,
     "raw_pair_count": RAW_PAIR_COUNT,
@@ -263,4 +269,7 @@ QUERIES = {
     "cumulative_pair_band": CUMULATIVE_PAIR_BAND,
     "tokenizer_mode_summary": TOKENIZER_MODE_SUMMARY,
     "incremental_word_counts": LETTER_WORD_COUNTS,
+    "streaming_word_counts": LETTER_WORD_COUNTS,
+    "streaming_word_band": LETTER_WORD_BAND,
+    "streaming_shard_arrivals": STREAMING_SHARD_ARRIVALS,
 }
