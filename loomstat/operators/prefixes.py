@@ -73,3 +73,27 @@ def vocabulary_growth(per_shard: DataFrame, order: DataFrame, key: str = "token"
         F.sum(F.coalesce("_words", F.lit(0))).over(upto).cast("bigint").alias("words"),
         F.sum(F.coalesce("_new", F.lit(0))).over(upto).cast("bigint").alias("distinct_words"),
     )
+
+
+def write_per_prefix(result: DataFrame, order: DataFrame, out: str) -> list[str]:
+    """Write each prefix's rows to ``out/last_shard=<shard>``, resuming after a stop.
+
+    A prefix counts as written once its marker row exists under ``out/_written``; prefixes
+    already marked are skipped, the others are (re)written with dynamic partition overwrite,
+    which replaces only their own folders, and marked afterwards. Returns the prefixes written
+    by this call.
+    """
+    spark = result.sparkSession
+    try:
+        done = {r[0] for r in spark.read.parquet(f"{out}/_written").select("last_shard").collect()}
+    except Exception:
+        done = set()
+    todo = [r[0] for r in order.orderBy("prefix_size").select("shard").collect() if r[0] not in done]
+    if not todo:
+        return []
+    pending = result.where(F.col("last_shard").isin(todo))
+    (pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("last_shard").parquet(out))
+    marks = spark.createDataFrame([(s,) for s in todo], "last_shard string")
+    marks.write.mode("append").parquet(f"{out}/_written")
+    return todo

@@ -27,3 +27,17 @@ def test_ingest_reports_dropped_repeats(spark):
     assert docs.count() == 6
     assert report.first()["dropped_repeats"] == 3
     assert {r["file_id"]: r["n_chars"] for r in docs.collect()}[4] == 2
+
+
+def test_prefix_outputs_resume(spark, tmp_path):
+    from loomstat.operators import prefixes as X
+    from loomstat.plans import corpus as Q
+    from conftest import files_df
+    docs = files_df(spark, [(1, "AA", "a", "x x y"), (2, "AB", "b", "x y"), (3, "AC", "c", "z")])
+    order = X.shard_order(docs)
+    result = X.cumulative_band(Q.word_counts(docs, "whole_word", ("shard",)), order, ("token",), centre=3, radius=1)
+    out = str(tmp_path / "prefixes")
+    assert X.write_per_prefix(result.where("last_shard = 'AB'"), order.where("shard <= 'AB'"), out) == ["AA", "AB"]
+    assert X.write_per_prefix(result, order, out) == ["AC"]
+    back = sorted((r["last_shard"], r["token"], r["n"]) for r in spark.read.parquet(out).collect())
+    assert back == [("AB", "x", 3), ("AC", "x", 3)]
