@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,13 +17,23 @@ SCALE_CONF = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loomstat", driver_memory: str = "8g"
+    master: str = "local[*]",
+    shuffle_partitions: int | None = None,
+    app: str = "loomstat",
+    driver_memory: str = "8g",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
-    """A session with the settings the jobs rely on (UTC timestamps, adaptive execution)."""
+    """A session with the settings the jobs rely on (UTC timestamps, adaptive execution).
+
+    ``shuffle_partitions`` and ``checkpoint_dir`` leave Spark's own settings alone when unset.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.driver.memory", driver_memory)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in SCALE_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -33,19 +42,13 @@ def build_session(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the setting names a folder every executor can reach; it is only filled in
-    here when the session has none (local runs and tests), and then with a fresh local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The folder that the driver and all executors share, named by ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="loomstat-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

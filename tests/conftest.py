@@ -1,6 +1,5 @@
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -10,11 +9,8 @@ from loomstat.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[8]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loomstat-tests-"))
-    yield session
+def spark(tmp_path_factory):
+    yield build_session("local[8]", shuffle_partitions=8, checkpoint_dir=str(tmp_path_factory.mktemp("shared")))
 
 
 @pytest.fixture(scope="session")
