@@ -68,13 +68,13 @@ def covered_words(windows: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words stand in windows of eight words that the text holds twice or more."""
 
-    def widened(hashes: Column, by: int) -> Column:
-        return F.transform(hashes, lambda value, i: F.xxhash64(value, F.get(hashes, i + by)))
+    def widened(by: int) -> Callable[[Column], Column]:
+        return lambda hashes: F.transform(hashes, lambda value, i: F.xxhash64(value, F.get(hashes, i + by)))
 
     # hashes of 2, 4 and 8 words, each from two of the size before
     windows = F.transform(words, lambda word: F.xxhash64(word))
     for by in (1, 2, 4):
-        windows = bound(windows, lambda hashes, by=by: widened(hashes, by))
+        windows = bound(windows, widened(by))
     whole = bound(windows, lambda hashes: F.slice(hashes, 1, F.size(hashes) - (WINDOW - 1)))
     return F.when(F.size(words) > WINDOW, bound(whole, covered_words)).otherwise(F.lit(0).cast("long"))
 
