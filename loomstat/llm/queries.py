@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm import bpe, line_dedup, quality_rules, token_counts, url_filter
+from loomstat.llm import bpe, line_dedup, lm, quality_rules, token_counts, url_filter
 from loomstat.sources.tables import read_table
 
 #: Longer texts do not fit the context of the models that read them.
@@ -60,3 +60,9 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Lines before and dropped of every document, and a digest of the text that stays."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", digest(F.col("text")).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return lm.score_texts(read_table(spark, folder, "documents"), held_out)
