@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm import bpe, line_dedup, lm, quality_rules, token_counts, url_filter
+from loomstat.llm import bpe, embedding_dedup, line_dedup, lm, mixing, ngram_join, quality_model, quality_rules, token_counts, url_filter
 from loomstat.sources.tables import read_table
 
 #: Longer texts do not fit the context of the models that read them.
@@ -23,6 +23,9 @@ URL_RULES = (
     url_filter.Rule("block", "net", "/fr/"),
 )
 
+#: Shares of the corpus by language.
+LANGUAGE_TARGETS = {"en": 0.5, "fr": 0.2, "de": 0.2, "es": 0.1}
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -66,3 +69,25 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents under a model of six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return lm.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors within each label."""
+    return embedding_dedup.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, by shingles of five words."""
+    return ngram_join.group_texts(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = quality_model.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document belongs in a corpus with the target shares of languages."""
+    return mixing.document_rates(read_table(spark, folder, "documents"), LANGUAGE_TARGETS, F.col("lang")).drop("row")
