@@ -31,13 +31,19 @@ def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[bits // 32] >> (bits % 32).astype(np.uint32)) & 1 > 0
 
 
-def without(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` is not among the ``keys``. Few other rows are shuffled."""
-    table = bit_table(keys.select(F.xxhash64(column)))
+def possible(column: Column, keys: DataFrame) -> Column:
+    """Whether a value may be among those of the only column of ``keys``; false is certain."""
+    table = bit_table(keys.select(F.xxhash64(keys[keys.columns[0]])))
 
     @F.pandas_udf("boolean")
     def listed(hashes: pd.Series) -> pd.Series:
         return pd.Series(may_hold(table.value, hashes.to_numpy()))
 
-    maybe: Column = listed(F.xxhash64(column))
-    return rows.where(~maybe).unionByName(rows.where(maybe).join(keys.select(column), column, "left_anti").select(rows.columns))
+    return listed(F.xxhash64(column))
+
+
+def without(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is not among the ``keys``. Few other rows are shuffled."""
+    keys = keys.select(column)
+    maybe = possible(F.col(column), keys)
+    return rows.where(~maybe).unionByName(rows.where(maybe).join(keys, column, "left_anti").select(rows.columns))

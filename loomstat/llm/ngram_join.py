@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstat.llm.batches import WordHashes, lowered_words, sliced, whole_text
-from loomstat.llm.bit_table import bit_table, may_hold
+from loomstat.llm.bit_table import bit_table, may_hold, possible
 from loomstat.llm.components import connected
 from loomstat.session import shared_root
 
@@ -43,7 +43,8 @@ def ngram_set(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def set_name(values: np.ndarray) -> int:
-    return xxhash.xxh3_64_intdigest(values.tobytes()) >> 1
+    """Forty bits that stand for a set while partners are counted."""
+    return xxhash.xxh3_64_intdigest(values.tobytes()) >> 24
 
 
 def least_shared(size: int, percent: int) -> int:
@@ -137,7 +138,7 @@ class NgramGroups:
                         needs.append(spare(least_shared(len(each), percent)))
                 lengths = list(map(len, parts[1:]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), lengths)), pa.array(np.repeat(np.array(needs, np.int32), lengths))],
+                    [pa.array((np.concatenate(parts) >> np.uint64(16)).view(np.int64)), pa.array(np.repeat(np.array(names, np.int64), lengths)), pa.array(np.repeat(np.array(needs, np.int32), lengths))],
                     ["hash", "name", "need"],
                 )
 
@@ -158,7 +159,7 @@ class NgramGroups:
             yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(needs[fit][at]), pa.array(counts, pa.int64())], ["name", "need", "n"])
 
         lists = self.rows.mapInArrow(posted, "hash long, name long, need int").repartition("hash")
-        counted = lists.mapInArrow(shared, "name long, need int, n long").groupBy("name").agg(F.sum("n").alias("n"), F.max("need").alias("need"))
+        counted = lists.mapInArrow(shared, "name long, need int, n long").groupBy("name").agg(F.sum("n").alias("n"), F.min("need").alias("need"))
         return counted.where("n >= need").select("name")
 
     def sets(self, names: DataFrame) -> DataFrame:
@@ -218,7 +219,8 @@ class NgramGroups:
         def similar(left: pd.Series, right: pd.Series) -> pd.Series:
             return pd.Series([alike(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in zip(left, right)], dtype=bool)
 
-        left, right = sets.select(F.col("id").alias("a"), F.col("hashes").alias("left")), sets.select(F.col("id").alias("b"), F.col("hashes").alias("right"))
+        left = sets.where(possible(F.col("id"), pairs.select("a"))).select(F.col("id").alias("a"), F.col("hashes").alias("left"))
+        right = sets.where(possible(F.col("id"), pairs.select("b"))).select(F.col("id").alias("b"), F.col("hashes").alias("right"))
         return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
     def open_pairs(self, lists: DataFrame) -> DataFrame:
@@ -236,15 +238,15 @@ class NgramGroups:
     def links(self) -> DataFrame:
         """Links between sets that join all groups together, from leaders and from open pairs."""
         sets = self.sets(self.with_partners()).checkpoint()
-        lists = self.index(sets).checkpoint()
+        lists = self.index(sets)
         leaders = lists.groupBy("hash").agg(F.min("id").alias("b"), F.count("*").alias("members")).where("members > 1")
         lists = lists.join(leaders, "hash")
-        chosen = lists.where("id <> b").groupBy(F.col("id").alias("a"), "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        chosen = lists.where("id <> b").groupBy(F.col("id").alias("a"), "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).checkpoint()
         near = self.verified(chosen, sets).checkpoint()
         groups = connected(near)
         placed = lists.join(groups, "id", "left").select("hash", "id", "n", "at", F.coalesce("component", "id").alias("component"))
         mixed = placed.groupBy("hash").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last").select("hash")
-        return near.union(self.verified(self.open_pairs(placed.join(mixed, "hash")), sets))
+        return near.union(self.verified(self.open_pairs(placed.join(mixed, "hash")).checkpoint(), sets))
 
 
 def group_texts(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
