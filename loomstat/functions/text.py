@@ -36,9 +36,9 @@ WHITE_SPACE = r"[ \t\n\x0B\f\r]"
 # Sentence punctuation that the word jobs turn into spaces.
 SENTENCE_PUNCTUATION = "!?.,"
 
-WORD_OR_NUMBER = r"^(?:[a-z]{5,25}|[0-9]{2,12})$"
-ONLY_LETTERS = r"^[a-z]+$"
-ONLY_DIGITS = r"^[0-9]+$"
+WORD_OR_NUMBER = r"\A(?:[a-z]{5,25}|[0-9]{2,12})\z"
+ONLY_LETTERS = r"\A[a-z]+\z"
+ONLY_DIGITS = r"\A[0-9]+\z"
 UNICODE_WORD_RUN = r"[\p{L}\p{Nd}_]+"
 
 MODES = (

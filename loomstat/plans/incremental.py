@@ -1,15 +1,14 @@
-"""Incremental word counts: fold each landing day's new files into a stored count table.
+"""Incremental word counts: fold newly landed files into a stored count table.
 
 The store lives in one folder (by default a fresh folder below the shared root):
 
-* ``counts/batch=<day>``   the full count table after that day (written once per day),
-* ``processed/day=<day>``  the file_ids counted that day,
-* ``done/day=<day>``       a marker row written last, after both of the above.
+* ``counts/batch=<n>``     the full count table after that batch,
+* ``processed/batch=<n>``  the file_ids counted in it,
+* ``done/batch=<n>``       a marker row written last, after both of the above.
 
-A day is complete only when its marker exists. On a restart, completed days are skipped and an
-interrupted day is recomputed from the last completed table and overwrites its own folders,
-so no file is counted twice. A file delivered again on a later day is skipped because its
-file_id is already in ``processed``.
+A batch holds the files of one landing day that no finished batch has counted, so it does not
+matter in which order days arrive, or whether more files of a day follow later. On a restart an
+interrupted batch is done again and overwrites its own folders.
 """
 
 from __future__ import annotations
@@ -24,11 +23,14 @@ from loomstat.session import fresh_folder
 from loomstat.sources.wiki import read_wiki_files
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table, or None if nothing was ever written there; other errors are not hidden."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def landing_days(files: DataFrame) -> list[str]:
@@ -37,44 +39,43 @@ def landing_days(files: DataFrame) -> list[str]:
     return [r["day"] for r in days.collect()]
 
 
-def completed_days(spark: SparkSession, store: str) -> list[str]:
-    done = _read_or_none(spark, f"{store}/done")
-    return [] if done is None else sorted(r["day"] for r in done.select(F.col("day").cast("string")).distinct().collect())
+def last_batch(spark: SparkSession, store: str) -> int:
+    """The number of the last finished batch; 0 before the first."""
+    done = _read_if_there(spark, f"{store}/done")
+    return 0 if done is None else done.agg(F.max(F.col("batch").cast("int"))).first()[0]
 
 
-def fold_day(spark: SparkSession, files: DataFrame, store: str, day: str, previous: str | None) -> None:
+def new_files(spark: SparkSession, files: DataFrame, store: str, batch: int) -> DataFrame:
+    """The files that no batch up to ``batch`` has counted."""
+    processed = _read_if_there(spark, f"{store}/processed") if batch else None
+    if processed is None:
+        return files
+    return files.join(processed.where(F.col("batch").cast("int") <= batch).select("file_id"), "file_id", "left_anti")
+
+
+def fold_day(spark: SparkSession, files: DataFrame, store: str, day: str, last: int) -> None:
     """Count the new files of one day and write the merged table and bookkeeping for it."""
-    todays = files.where(F.to_date("landed_at") == F.lit(day).cast("date")).select("file_id", "text")
-    processed = _read_or_none(spark, f"{store}/processed")
-    if processed is not None:
-        earlier = processed.where(F.col("day").cast("string") < F.lit(day)).select("file_id")
-        todays = todays.join(earlier, "file_id", "left_anti")
-    new_files = todays.dropDuplicates(["file_id"])
-    fresh = count_tokens(new_files, letter_run_tokens("text"))
-    if previous is None:
-        merged = fresh
-    else:
-        before = spark.read.parquet(f"{store}/counts/batch={previous}")
-        merged = before.unionByName(fresh).groupBy("token").agg(F.sum("n").cast("bigint").alias("n"))
-    merged.write.mode("overwrite").parquet(f"{store}/counts/batch={day}")
-    new_files.select("file_id").write.mode("overwrite").parquet(f"{store}/processed/day={day}")
-    spark.createDataFrame([(day,)], "marker string").write.mode("overwrite").parquet(f"{store}/done/day={day}")
+    start = F.lit(day).cast("date")
+    todays = files.where((F.col("landed_at") >= start.cast("timestamp")) & (F.col("landed_at") < F.date_add(start, 1).cast("timestamp")))
+    fresh_files = new_files(spark, todays, store, last).select("file_id", "text").dropDuplicates(["file_id"])
+    merged = count_tokens(fresh_files, letter_run_tokens("text"))
+    if last:
+        before = spark.read.parquet(f"{store}/counts/batch={last}")
+        merged = before.unionByName(merged).groupBy("token").agg(F.sum("n").cast("bigint").alias("n"))
+    merged.write.mode("overwrite").parquet(f"{store}/counts/batch={last + 1}")
+    fresh_files.select("file_id").write.mode("overwrite").parquet(f"{store}/processed/batch={last + 1}")
+    spark.createDataFrame([(day,)], "day string").write.mode("overwrite").parquet(f"{store}/done/batch={last + 1}")
 
 
 def update_store(spark: SparkSession, files: DataFrame, store: str) -> DataFrame:
     """Bring the stored counts up to date with ``files`` day by day; returns the current table."""
-    done = completed_days(spark, store)
-    previous = done[-1] if done else None
-    for day in landing_days(files):
-        if day in done:
-            continue
-        if previous is not None and day < previous:
-            raise ValueError(f"files of {day} arrived after day {previous} was completed")
-        fold_day(spark, files, store, day, previous)
-        previous = day
-    if previous is None:
+    last = last_batch(spark, store)
+    for day in landing_days(new_files(spark, files.select("file_id", "landed_at"), store, last)):
+        fold_day(spark, files, store, day, last)
+        last += 1
+    if not last:
         return spark.createDataFrame([], "token string, n bigint")
-    return spark.read.parquet(f"{store}/counts/batch={previous}")
+    return spark.read.parquet(f"{store}/counts/batch={last}")
 
 
 def incremental_word_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

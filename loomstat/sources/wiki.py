@@ -16,37 +16,14 @@ def read_wiki_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "wiki_files")
 
 
-# Largest set of repeated file_ids (8-byte ids) sent whole to every task; above it the
-# repeated rows are removed with a shuffle instead.
-BROADCAST_REPEATS_LIMIT = 2_000_000
-
-
 def distinct_files(raw: DataFrame, columns: tuple[str, ...] = CORPUS_COLUMNS) -> DataFrame:
     """One row per ``file_id``: repeated deliveries of a file are identical, so keep any one.
 
-    Only a small share of files is delivered twice, so the repeated ids are found first with
-    an aggregate over the ``file_id`` column alone. When their number is within
-    ``BROADCAST_REPEATS_LIMIT``, files delivered once pass through an anti-join against the
-    broadcast id set without any shuffle of their text, and only the repeated rows are
-    de-duplicated. Beyond that bound every row goes through one hash aggregate keyed on the
-    whole (identical) row and partitioned by ``file_id``; that path is also taken when the
-    input arrives in fewer splits than there are cores, where the shuffle spreads the work of
-    the tokenizers over all of them. Equal texts under distinct ids stay
-    distinct files. Jobs that run often should read the clean table that
-    :func:`ingest_wiki_files` writes, which pays this step once.
+    Equal texts under distinct ids stay distinct files. The rows are dealt out by ``file_id``,
+    which also spreads the work on a few very large inputs. Jobs that run often should read the
+    clean table that :func:`ingest_wiki_files` writes, which pays this step once.
     """
-    rows = raw.select(*columns)
-    spark = raw.sparkSession
-    if raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        # Input in fewer splits than cores: the shuffle also spreads the tokenizing work.
-        return rows.repartition("file_id").distinct()
-    repeated = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select("file_id")
-    if repeated.count() <= BROADCAST_REPEATS_LIMIT:
-        ids = F.broadcast(repeated)
-        once = rows.join(ids, "file_id", "left_anti")
-        again = rows.join(ids, "file_id", "left_semi").distinct()
-        return once.unionByName(again)
-    return rows.repartition("file_id").distinct()
+    return raw.select(*columns).repartition("file_id").distinct()
 
 
 def corpus_files(spark: SparkSession, folder: str, columns: tuple[str, ...] = CORPUS_COLUMNS) -> DataFrame:

@@ -120,4 +120,14 @@ def test_incremental_counts_resume_without_double_counting(spark):
     INC.update_store(spark, first_day, store)
     final = INC.update_store(spark, files, store)
     assert {r["token"]: r["n"] for r in final.collect()} == expected_counts(spark)
-    assert INC.completed_days(spark, store) == ["2026-02-01", "2026-02-02"]
+    assert INC.last_batch(spark, store) == 2
+
+
+def test_incremental_counts_take_late_files_of_finished_and_earlier_days(spark, tmp_path):
+    from datetime import datetime
+
+    rows = [(1, "one two", datetime(2026, 2, 2, 5)), (2, "two", datetime(2026, 2, 2, 9)), (3, "one three", datetime(2026, 2, 1, 7))]
+    schema = "file_id long, text string, landed_at timestamp"
+    for count in (1, 2, 3):
+        table = INC.update_store(spark, spark.createDataFrame(rows[:count], schema), str(tmp_path / "store"))
+    assert {row.token: row.n for row in table.collect()} == {"one": 2, "two": 2, "three": 1}

@@ -97,3 +97,13 @@ def test_shard_bridges_skip_files_without_words_and_never_cross_shards(spark):
     )
     pairs = sorted((r["shard"], r["w1"], r["w2"]) for r in Q.shard_pairs(docs, "letter_run").collect())
     assert pairs == [("A", "v", "x"), ("A", "x", "y"), ("A", "y", "z")]
+
+
+def test_unicode_line_ends_belong_to_the_token(spark):
+    from pyspark.sql import functions as F
+
+    from loomstat.functions.text import WORD_OR_NUMBER, is_number_word
+
+    rows = spark.createDataFrame([("12", "hello"), ("12", "hello "), ("12\u0085", "hello")], "a string, b string")
+    got = rows.select(is_number_word(F.col("a"), F.col("b")), F.col("b").rlike(WORD_OR_NUMBER)).collect()
+    assert [tuple(row) for row in got] == [(True, True), (False, False), (False, True)]
