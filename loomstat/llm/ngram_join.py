@@ -19,13 +19,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstat.llm.batches import WordHashes, lowered_words, sliced, whole_text
 from loomstat.llm.bit_table import bit_table, may_hold, possible
 from loomstat.llm.components import connected
-from loomstat.session import shared_root
+from loomstat.session import fresh_folder, shared_root
 
 BLOCK = 64
 
@@ -224,7 +224,10 @@ class NgramGroups:
         return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
 
     def open_pairs(self, lists: DataFrame) -> DataFrame:
-        """Pairs of sets of different groups in one list that can still be alike."""
+        """Pairs of sets of different groups in one list that can still be alike.
+
+        The rows of a list come one after another, sorted by size and position.
+        """
         percent = self.percent
 
         def pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,21 +235,23 @@ class NgramGroups:
                 for found in list_pairs(*members, percent):
                     yield pa.RecordBatch.from_arrays([pa.array(found.min(axis=0)), pa.array(found.max(axis=0))], ["a", "b"])
 
-        ordered = lists.select("hash", "id", "n", "at", "component").repartition("hash").sortWithinPartitions("hash", "n", "at", "id")
-        return ordered.mapInArrow(pairs, "a long, b long").distinct()
+        return lists.select("hash", "id", "n", "at", "component").mapInArrow(pairs, "a long, b long").distinct()
 
     def links(self) -> DataFrame:
         """Links between sets that join all groups together, from leaders and from open pairs."""
         sets = self.sets(self.with_partners()).checkpoint()
-        lists = self.index(sets)
-        leaders = lists.groupBy("hash").agg(F.min("id").alias("b"), F.count("*").alias("members")).where("members > 1")
-        lists = lists.join(leaders, "hash")
+        spark, path = sets.sparkSession, fresh_folder(sets.sparkSession, "ngram-lists")
+        one_list = Window.partitionBy("hash")
+        led = self.index(sets).withColumns({"b": F.min("id").over(one_list), "members": F.count("*").over(one_list)})
+        led.where("members > 1").drop("members").write.parquet(path)  # stored once: each use would shuffle it anew
+        lists = spark.read.schema(led.drop("members").schema).parquet(path)
         chosen = lists.where("id <> b").groupBy(F.col("id").alias("a"), "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).checkpoint()
         near = self.verified(chosen, sets).checkpoint()
         groups = connected(near)
-        placed = lists.join(groups, "id", "left").select("hash", "id", "n", "at", F.coalesce("component", "id").alias("component"))
-        mixed = placed.groupBy("hash").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first <> last").select("hash")
-        return near.union(self.verified(self.open_pairs(placed.join(mixed, "hash")).checkpoint(), sets))
+        placed = lists.join(groups, "id", "left").select("hash", "id", "n", "at", F.coalesce("component", "id").alias("component")).repartition("hash")
+        ends = {"first": F.min("component").over(one_list), "last": F.max("component").over(one_list)}
+        mixed = placed.withColumns(ends).where("first <> last").sortWithinPartitions("hash", "n", "at", "id")
+        return near.union(self.verified(self.open_pairs(mixed).checkpoint(), sets))
 
 
 def group_texts(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
