@@ -6,9 +6,11 @@ Only groups are wanted, not all pairs, and that is what makes large groups affor
 * A set with a partner shares many of its smallest hashes with others. Counting those drops the
   sets that have no partner, whatever passages they have in common with other texts.
 * The rest get index lists of their rarest n-grams. Each set is first compared with the leader of
-  a list only, and takes over the leader's answers if the two are alike.
+  a list only, and takes over the leader's answers if the two are alike. The leader is the set
+  with the fewest n-grams of its own: among edited copies, the least edited one.
 * Then a list matters only where it holds sets of different groups. It is read in blocks by size
-  and position, and blocks that cannot reach the similarity are skipped.
+  and position, and blocks that cannot reach the similarity are skipped. A small bit mark of every
+  set bounds what two sets have in common, so that most of the other pairs never leave the list.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from loomstat.llm.components import connected
 from loomstat.session import fresh_folder, shared_root
 
 BLOCK = 64
+MARK_BITS = 512
 
 
 def ngram_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -47,6 +50,15 @@ def set_name(values: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(values.tobytes()) >> 24
 
 
+def mark(values: np.ndarray) -> bytes:
+    """For each of ``MARK_BITS`` slots, whether an odd number of elements falls into it.
+
+    The marks of two sets differ in no more bits than the sets differ in elements.
+    """
+    slots = (values >> np.uint64(20)) % np.uint64(MARK_BITS)
+    return np.packbits(np.bincount(slots.astype(np.int64), minlength=MARK_BITS) & 1).tobytes()
+
+
 def least_shared(size: int, percent: int) -> int:
     """How many elements a set of this size has in common with any partner, at least."""
     return -(-size * percent // 100)
@@ -88,8 +100,9 @@ def whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]
         yield [np.concatenate(parts) for parts in zip(*waiting)][1:]
 
 
-def list_pairs(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+def list_pairs(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, groups: np.ndarray, marks: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """Pairs of one list, sorted by size, that are of different groups and can be alike."""
+    bits = np.frombuffer(b"".join(marks), np.uint64).reshape(len(ids), -1)
     for start in range(0, len(ids), BLOCK):
         mine = slice(start, start + BLOCK)
         n, i, group = sizes[mine][:, None], places[mine][:, None], groups[mine][:, None]
@@ -100,8 +113,11 @@ def list_pairs(ids: np.ndarray, sizes: np.ndarray, places: np.ndarray, groups: n
                 break  # sizes only grow from here
             most = np.minimum(i, j) + np.minimum(n - i, m - j)  # elements before this one, and from it on
             x, y = np.nonzero((group != groups[theirs]) & (100 * most >= percent * (n + m - most)))
-            if len(x):
-                yield np.stack([ids[mine][x], ids[theirs][y]])
+            total = sizes[mine][x] + m[y]
+            most = (total - np.bitwise_count(bits[mine][x] ^ bits[theirs][y]).sum(axis=1, dtype=np.int64)) // 2
+            fit = 100 * most >= percent * (total - most)
+            if fit.any():
+                yield np.stack([ids[mine][x[fit]], ids[theirs][y[fit]]])
 
 
 class NgramGroups:
@@ -188,7 +204,10 @@ class NgramGroups:
         return rows["hash"].to_numpy(np.int64).view(np.uint64)[::-1]
 
     def index(self, sets: DataFrame) -> DataFrame:
-        """(hash, id, n, at): the rarest elements of each set, so many that partners share one."""
+        """(hash, id, n, at, own): the rarest elements of each set, so many that partners share one.
+
+        ``own`` tells how many of a thousand elements of the set are not frequent.
+        """
         percent = self.percent
         ranked = self.frequent(sets)
         order = np.argsort(ranked)
@@ -197,7 +216,7 @@ class NgramGroups:
         def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, ranks = table.value
             for batch in sliced(batches, "hashes"):
-                columns: list[list] = [[], [], [], []]
+                columns: list[list] = [[], [], [], [], []]
                 for name, data in zip(batch.column("id").to_pylist(), batch.column("hashes").to_pylist()):
                     each = np.frombuffer(data, np.uint64)
                     rank = np.zeros(len(each), np.int64)
@@ -205,11 +224,20 @@ class NgramGroups:
                         place = np.minimum(np.searchsorted(values, each), len(values) - 1)
                         rank = np.where(values[place] == each, ranks[place], 0)
                     kept = each[np.lexsort((each, rank))[: len(each) - least_shared(len(each), percent) + 1]]
-                    for column, value in zip(columns, (kept.view(np.int64), np.full(len(kept), name), np.full(len(kept), len(each)), np.arange(len(kept)))):
+                    for column, value in zip(columns, (kept.view(np.int64), np.full(len(kept), name), np.full(len(kept), len(each)), np.arange(len(kept)), np.full(len(kept), 1000 * (rank == 0).sum() // len(each)))):
                         column.append(value)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column), pa.int64()) for column in columns], ["hash", "id", "n", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column), pa.int64()) for column in columns], ["hash", "id", "n", "at", "own"])
+
+        return sets.mapInArrow(listed, "hash long, id long, n long, at long, own long")
+
+    def marks(self, sets: DataFrame) -> DataFrame:
+        """(id, mark) of the sets."""
+
+        @F.pandas_udf("binary")
+        def marked(hashes: pd.Series) -> pd.Series:
+            return hashes.map(lambda data: mark(np.frombuffer(data, np.uint64)))
 
-        return sets.mapInArrow(listed, "hash long, id long, n long, at long")
+        return sets.select("id", marked("hashes").alias("mark"))
 
     def verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) whose sets are alike."""
@@ -235,20 +263,20 @@ class NgramGroups:
                 for found in list_pairs(*members, percent):
                     yield pa.RecordBatch.from_arrays([pa.array(found.min(axis=0)), pa.array(found.max(axis=0))], ["a", "b"])
 
-        return lists.select("hash", "id", "n", "at", "component").mapInArrow(pairs, "a long, b long").distinct()
+        return lists.select("hash", "id", "n", "at", "component", "mark").mapInArrow(pairs, "a long, b long").distinct()
 
     def links(self) -> DataFrame:
         """Links between sets that join all groups together, from leaders and from open pairs."""
         sets = self.sets(self.with_partners()).checkpoint()
         spark, path = sets.sparkSession, fresh_folder(sets.sparkSession, "ngram-lists")
         one_list = Window.partitionBy("hash")
-        led = self.index(sets).withColumns({"b": F.min("id").over(one_list), "members": F.count("*").over(one_list)})
+        led = self.index(sets).withColumns({"b": F.min_by("id", F.struct("own", "id")).over(one_list), "members": F.count("*").over(one_list)}).drop("own")
         led.where("members > 1").drop("members").write.parquet(path)  # stored once: each use would shuffle it anew
         lists = spark.read.schema(led.drop("members").schema).parquet(path)
         chosen = lists.where("id <> b").groupBy(F.col("id").alias("a"), "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")).checkpoint()
         near = self.verified(chosen, sets).checkpoint()
-        groups = connected(near)
-        placed = lists.join(groups, "id", "left").select("hash", "id", "n", "at", F.coalesce("component", "id").alias("component")).repartition("hash")
+        grouped = self.marks(sets).join(connected(near), "id", "left").select("id", "mark", F.coalesce("component", "id").alias("component"))
+        placed = lists.join(grouped, "id").select("hash", "id", "n", "at", "component", "mark").repartition("hash")
         ends = {"first": F.min("component").over(one_list), "last": F.max("component").over(one_list)}
         mixed = placed.withColumns(ends).where("first <> last").sortWithinPartitions("hash", "n", "at", "id")
         return near.union(self.verified(self.open_pairs(mixed).checkpoint(), sets))
