@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomstat.sources.tables import read_if_there
+
 
 def shard_order(files: DataFrame, shard: str = "shard") -> DataFrame:
     """``(shard, prefix_size)``: 1-based position of each shard present, in name order.
@@ -78,22 +80,17 @@ def vocabulary_growth(per_shard: DataFrame, order: DataFrame, key: str = "token"
 def write_per_prefix(result: DataFrame, order: DataFrame, out: str) -> list[str]:
     """Write each prefix's rows to ``out/last_shard=<shard>``, resuming after a stop.
 
-    A prefix counts as written once its marker row exists under ``out/_written``; prefixes
-    already marked are skipped, the others are (re)written with dynamic partition overwrite,
-    which replaces only their own folders, and marked afterwards. Returns the prefixes written
-    by this call.
+    Prefixes are written one after another in their order, each marked under ``out/_written`` once
+    its folder is complete. Marked ones are skipped; a prefix without rows gets an empty table.
+    Returns the prefixes written by this call.
     """
     spark = result.sparkSession
-    try:
-        done = {r[0] for r in spark.read.parquet(f"{out}/_written").select("last_shard").collect()}
-    except Exception:
-        done = set()
-    todo = [r[0] for r in order.orderBy("prefix_size").select("shard").collect() if r[0] not in done]
-    if not todo:
-        return []
-    pending = result.where(F.col("last_shard").isin(todo))
-    (pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("last_shard").parquet(out))
-    marks = spark.createDataFrame([(s,) for s in todo], "last_shard string")
-    marks.write.mode("append").parquet(f"{out}/_written")
+    marks = read_if_there(spark, f"{out}/_written")
+    done = set() if marks is None else {row.last_shard for row in marks.collect()}
+    todo = [row.shard for row in order.orderBy("prefix_size").collect() if row.shard not in done]
+    rows = result.persist()
+    for shard in todo:
+        rows.where(F.col("last_shard") == shard).drop("last_shard").write.mode("overwrite").parquet(f"{out}/last_shard={shard}")
+        spark.createDataFrame([(shard,)], "last_shard string").write.mode("append").parquet(f"{out}/_written")
+    rows.unpersist()
     return todo

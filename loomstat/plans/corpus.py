@@ -19,6 +19,7 @@ from loomstat.operators import pairs as P
 from loomstat.operators import prefixes as X
 from loomstat.operators import sketches as K
 from loomstat.operators import stripes as S
+from loomstat.session import fresh_folder
 from loomstat.sources.wiki import (
     clean_documents,
     corpus_files,
@@ -26,6 +27,7 @@ from loomstat.sources.wiki import (
     read_wiki_files,
     utf8_bytes,
 )
+from loomstat.sources.writers import read_by_shard, write_by_shard
 
 BAND_CENTRE = 1000
 BAND_RADIUS = 10
@@ -82,6 +84,31 @@ def summed(per_shard: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return per_shard.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def pair_associations(pairs: DataFrame) -> DataFrame:
+    """``(w1, w2, n, next_share, lift)``: how likely ``w2`` follows ``w1``, and how much more often
+    than if words followed each other by chance."""
+    first = pairs.groupBy("w1").agg(F.sum("n").cast("double").alias("_first"))
+    second = pairs.groupBy("w2").agg(F.sum("n").cast("double").alias("_second"))
+    total = pairs.select(F.sum("n").cast("double")).scalar()
+    share = F.col("n") / F.col("_first")
+    return pairs.join(first, "w1").join(second, "w2").select("w1", "w2", "n", share.alias("next_share"), (share * total / F.col("_second")).alias("lift"))
+
+
+def merged_by_groups(per_shard: DataFrame, split: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """``(token, shards, n)``: shard counts added within each group of shards, then over the groups.
+
+    Shards that ``split`` does not name are groups of their own; none may be named twice.
+    """
+    named = [(shard, str(number)) for number, group in enumerate(split) for shard in group]
+    if len({shard for shard, _ in named}) < len(named):
+        raise ValueError("a shard is in more than one group")
+    groups = per_shard.sparkSession.createDataFrame(named, "shard string, _group string")
+    alone = F.concat(F.lit("shard "), "shard")
+    grouped = per_shard.join(F.broadcast(groups), "shard", "left").groupBy(F.coalesce("_group", alone).alias("_group"), "token")
+    partial = grouped.agg(F.count(F.lit(1)).alias("shards"), F.sum("n").alias("n"))
+    return partial.groupBy("token").agg(F.sum("shards").alias("shards"), F.sum("n").alias("n"))
+
+
 def profile(files: DataFrame) -> DataFrame:
     """Per-shard size: files, empty files, lines, characters, bytes, words, distinct words."""
     sizes = files.groupBy("shard").agg(
@@ -168,6 +195,16 @@ def widest_stripes(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFram
     )
 
 
+def stripe_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How neighbour entries are spread over stripes of each width, before the maps are built."""
+    return S.stripe_skew(S.neighbour_counts(corpus_files(spark, folder, ("file_id", "text")), keep_lone=True))
+
+
+def word_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each whole word is to follow another within a file, and against chance."""
+    return pair_associations(whole_word_pairs(corpus_files(spark, folder, ("file_id", "text"))))
+
+
 def long_word_number_count(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of 5-25 letter words and 2-12 digit numbers after sentence punctuation is blanked."""
     return word_counts(corpus_files(spark, folder, ("file_id", "text")), "word_or_number")
@@ -223,6 +260,16 @@ def per_shard_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     return word_counts(corpus_files(spark, folder, ("file_id", "shard", "text")), "letter_run", ("shard",))
 
 
+def per_shard_counts_roundtrip(spark: SparkSession, folder: str, split: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """Stored counts of each shard, merged in groups, beside a full recount of every word."""
+    path = fresh_folder(spark, "shard-counts")
+    write_by_shard(per_shard_word_counts(spark, folder), path)
+    merged = merged_by_groups(read_by_shard(spark, path), split).withColumnRenamed("n", "merged_n")
+    direct = word_counts(corpus_files(spark, folder, ("file_id", "text")), "letter_run").withColumnRenamed("n", "direct_n")
+    zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return merged.join(direct, "token", "full").select("token", zero("shards"), zero("merged_n"), zero("direct_n"))
+
+
 def letter_word_band(spark: SparkSession, folder: str, centre: int = BAND_CENTRE, radius: int = BAND_RADIUS) -> DataFrame:
     """Letter-run words whose count merged over all shards lies inside the band."""
     return C.in_band(summed(per_shard_word_counts(spark, folder), ("token",)), centre, radius)
@@ -276,7 +323,7 @@ def cumulative_word_band(spark: SparkSession, folder: str, centre: int = BAND_CE
     """For each growing shard prefix, whole words whose count over the prefix is in the band."""
     files = corpus_files(spark, folder, ("file_id", "shard", "text"))
     per_shard = word_counts(files, "whole_word", ("shard",))
-    return X.cumulative_band(per_shard, X.shard_order(files), ("token",), centre, radius)
+    return X.cumulative_band(per_shard, X.shard_order(read_wiki_files(spark, folder)), ("token",), centre, radius)
 
 
 def cumulative_pair_band(spark: SparkSession, folder: str, centre: int = BAND_CENTRE, radius: int = BAND_RADIUS) -> DataFrame:
@@ -284,13 +331,13 @@ def cumulative_pair_band(spark: SparkSession, folder: str, centre: int = BAND_CE
     files = corpus_files(spark, folder, ("file_id", "shard", "text"))
     pairs = P.file_pairs(tx.whole_word_tokens("text"))
     per_shard = C.count_by(C.explode_pairs(files, pairs, ("shard",)), ("shard", "w1", "w2"))
-    return X.cumulative_band(per_shard, X.shard_order(files), ("w1", "w2"), centre, radius)
+    return X.cumulative_band(per_shard, X.shard_order(read_wiki_files(spark, folder)), ("w1", "w2"), centre, radius)
 
 
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Word total and vocabulary size at every shard prefix in name order."""
     files = corpus_files(spark, folder, ("file_id", "shard", "text"))
-    return X.vocabulary_growth(word_counts(files, "letter_run", ("shard",)), X.shard_order(files))
+    return X.vocabulary_growth(word_counts(files, "letter_run", ("shard",)), X.shard_order(read_wiki_files(spark, folder)))
 
 
 def shard_corpus_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,26 +13,16 @@ interrupted batch is done again and overwrites its own folders.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions.text import letter_run_tokens
 from loomstat.operators.counts import count_tokens
 from loomstat.session import fresh_folder
+from loomstat.sources.tables import read_if_there
 from loomstat.sources.wiki import read_wiki_files
 
 
-def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table, or None if nothing was ever written there; other errors are not hidden."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def landing_days(files: DataFrame) -> list[str]:
     """The calendar days (UTC) on which files landed, in order; one value per day."""
     days = files.select(F.to_date("landed_at").cast("string").alias("day")).distinct().orderBy("day")
@@ -41,13 +31,13 @@ def landing_days(files: DataFrame) -> list[str]:
 
 def last_batch(spark: SparkSession, store: str) -> int:
     """The number of the last finished batch; 0 before the first."""
-    done = _read_if_there(spark, f"{store}/done")
+    done = read_if_there(spark, f"{store}/done")
     return 0 if done is None else done.agg(F.max(F.col("batch").cast("int"))).first()[0]
 
 
 def new_files(spark: SparkSession, files: DataFrame, store: str, batch: int) -> DataFrame:
     """The files that no batch up to ``batch`` has counted."""
-    processed = _read_if_there(spark, f"{store}/processed") if batch else None
+    processed = read_if_there(spark, f"{store}/processed") if batch else None
     if processed is None:
         return files
     return files.join(processed.where(F.col("batch").cast("int") <= batch).select("file_id"), "file_id", "left_anti")

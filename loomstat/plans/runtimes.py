@@ -50,6 +50,28 @@ def runtime_scaling_table(spark: SparkSession, folder: str) -> DataFrame:
     return scaling_table(distinct_runs(run_log(spark, folder)))
 
 
+def scaling_fit(runs: DataFrame) -> DataFrame:
+    """The least-squares line of wall time over the number of shards, per job and engine.
+
+    Without two different numbers of shards there is no line; without two different times
+    there is nothing for it to explain, and ``r2`` is null.
+    """
+    ok = runs.where(is_success() & ~F.isnan("wall_seconds")).withColumn("shards", F.col("shard_index") + 1)
+    seconds, shards = F.col("wall_seconds"), F.col("shards")
+    varied = F.min(shards) < F.max(shards)
+    return ok.groupBy("job", "engine").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.when(varied, F.regr_intercept(seconds, shards)).alias("base_seconds"),
+        F.when(varied, F.regr_slope(seconds, shards)).alias("seconds_per_shard"),
+        F.when(varied & (F.min(seconds) < F.max(seconds)), F.regr_r2(seconds, shards)).alias("r2"),
+    )
+
+
+def engine_scaling_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed cost and cost per added shard of each job on each engine, to predict run times."""
+    return scaling_fit(distinct_runs(run_log(spark, folder)))
+
+
 def runtime_ratio(runs: DataFrame, numerator: str = "pairs_near_1000", denominator: str = "words_near_1000") -> DataFrame:
     ok = runs.where(is_success() & F.col("job").isin(numerator, denominator))
     means = ok.groupBy("engine", "shard_index").agg(
