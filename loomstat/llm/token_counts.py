@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,6 +59,12 @@ class PieceCounts(dict):
         return sum(map(self.__getitem__, pre_tokens(text)))
 
 
+@lru_cache(maxsize=1)
+def worker_counts(model: bytes, frequent: tuple[tuple[str, int], ...]) -> PieceCounts:
+    """Both tables of this Python worker, kept from one task to the next."""
+    return PieceCounts(model, dict(frequent))
+
+
 def read_model(path: str) -> bytes:
     """The model file, refused when a piece of it continues past a space."""
     with open(path, "rb") as file:
@@ -103,11 +110,10 @@ def count_tokens(
     model = read_model(model_path)
     encoder = PieceCounts(model, {})
     words = [row.word for row in frequent_pre_tokens(texts, text_column, frequent).collect()]
-    table = spark.sparkContext.broadcast((model, {word: encoder[word] for word in words}))
-    state: dict[str, PieceCounts] = {}
+    table = spark.sparkContext.broadcast((model, tuple((word, encoder[word]) for word in words)))
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = state.setdefault("lengths", PieceCounts(*table.value))
+        lengths = worker_counts(*table.value)
         for batch in sliced(batches):
             found = [lengths.of(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(found, pa.int64())], ["id", "n_bytes", "n_tokens"])
