@@ -9,7 +9,9 @@ lies outside the places of agreement is right as it is.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -72,6 +74,16 @@ class BpeEncoder:
         return pa.array(self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> BpeEncoder:
+    """The encoder of this Python worker, kept with its cache from one task to the next.
+
+    Spark already runs one worker per core, so the tokenizer's own threads would only compete.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return BpeEncoder(definition)
+
+
 def common(a: list, b: list) -> int:
     """How many items two lists share at their start."""
     return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -144,12 +156,9 @@ def encode_texts(
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         table = texts.sparkSession.sparkContext.broadcast(file.read())
-    state: dict[str, BpeEncoder] = {}
 
     def encoder() -> BpeEncoder:
-        if not state:
-            state["encoder"] = BpeEncoder(table.value)
-        return state["encoder"]
+        return worker_encoder(table.value)
 
     def result(ids: pa.Array, encoded: list[bytes]) -> pa.RecordBatch:
         lists = token_lists(encoded)
