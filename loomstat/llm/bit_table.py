@@ -20,7 +20,7 @@ def bit_table(keys: DataFrame) -> Broadcast:
     bit = F.pmod(keys[keys.columns[0]], F.lit(BITS))
     words = keys.select(F.floor(bit / 32).cast("int").alias("at"), (bit % 32).cast("int").alias("shift"))
     words = words.groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, shift)")).alias("value")).where("at is not null")
-    found = words.toPandas()
+    found = words.toArrow().to_pandas()
     table = np.zeros(BITS // 32, np.uint32)
     table[found["at"].to_numpy(np.int64)] = found["value"].to_numpy(np.int64).astype(np.uint32)
     return keys.sparkSession.sparkContext.broadcast(table)

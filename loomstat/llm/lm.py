@@ -1,33 +1,51 @@
 """Log-probabilities of texts under a backoff n-gram model learned from the corpus.
 
-The model is an automaton. A state stands for the last words that still matter, an arc for a word
-that is frequent in that state, and a failure arc leads to the state with one word less, at the
-cost of a backoff weight. Scoring reads a text once from left to right.
-
-Words and n-grams with at least ``share`` of all training tokens make up the automaton, so it has
-at most ``1 / share`` of each order however large the corpus is. All other words keep their exact
-counts too: those stay in a distributed table, which is joined with the words that texts need.
+The model holds every n-gram that occurs ``least`` times or more in training, at any corpus size.
+A word's probability comes from the longest n-gram that ends in it; each word less of context costs
+a backoff weight. A text's score is therefore a sum over its words and n-grams, each of which has
+one gain, and n-grams that are not in the model add nothing.
+
+The gains make up one distributed table, joined with what the texts need. Only those of words and
+n-grams with at least ``share`` of all training tokens are also held in memory, at most
+``1 / share`` of each length, which saves most of the shuffle.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.batches import lowered_words, sliced, type_of, whole_text
+from loomstat.llm.batches import WordHashes, lowered_words, sliced, type_of, whole_text
+from loomstat.llm.bit_table import bit_table, may_hold
 from loomstat.session import shared_root
 
 #: The token behind the last word of a text. It is also what stands before the first word.
 END = b""
 DISCOUNT = 0.75
+#: N-grams that one task adds up in memory.
+TASK_NGRAMS = 4_000_000
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Each query inside removes its shuffle files when it ends, as its result is stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -51,52 +69,83 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def spark_hash(word: bytes) -> int:
-    """What ``functions.xxhash64`` gives for a word."""
-    value = xxhash.xxh64_intdigest(word, 42)
-    return value - (1 << 64) if value >> 63 else value
+class NativeHashes(WordHashes):
+    """The hashes that ``functions.xxhash64`` gives for words."""
 
+    def __missing__(self, word: bytes) -> int:
+        value = xxhash.xxh64_intdigest(word, 42)
+        if len(word) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
+        return value
 
-class Vocabulary(dict):
-    """Numbers of the frequent words; -1 for any other word."""
 
-    def __missing__(self, word: bytes) -> int:
-        return -1
+def hashed_words(batch: pa.RecordBatch, hashes: NativeHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts with an END before, between and behind them, and the
+    number of words of each text with its END."""
+    found = [hashes.of([*lowered_words(text), END]) for text in batch.column("text").to_pylist()]
+    return np.concatenate([hashes.of([END]), *found]).view(np.int64), np.array([len(words) for words in found], np.int64)
+
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """The words between two ENDs."""
-        found = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return np.concatenate([[self[END]], found, [self[END]]])
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams, from those of all but their last and all but their first word."""
+    value = left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (value ^ (value >> np.uint64(29))).view(np.int64)
 
 
-def count_ngrams(texts: DataFrame, vocabulary: object, size: int, order: int, shorter: object) -> DataFrame:
-    """(ngram, n) of n-grams of frequent words whose two shorter n-grams are frequent as well.
+def ngrams_of(words: np.ndarray, order: int, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 2 to ``order``: hashes by first word of all but the last word and of
+    the n-gram, and where an n-gram within one text starts that the bit tables do not rule out."""
+    end, keys, fit = words[0], words, may_hold(tables[0], words)
+    for length in range(2, order + 1):
+        left, keys, fit = keys, joined(keys[:-1], keys[1:]), fit[:-1] & fit[1:]
+        if length > 2:
+            fit &= words[1 : len(fit) + 1] != end
+        if length <= len(tables):
+            at = np.flatnonzero(fit)
+            fit[at] = may_hold(tables[length - 1], keys[at])
+        yield left, keys, np.flatnonzero(fit)
+
+
+def count_ngrams(texts: DataFrame, total: int, order: int, tables: list[Broadcast], least: int) -> DataFrame:
+    """(left, right, ngram, n) of the n-grams of ``order`` words that occur ``least`` times or more.
 
-    An n-gram is one number, its words being the digits to the base ``size``.
+    ``left`` and ``right`` are the n-grams without the last and the first word. ``tables`` has the
+    words and shorter n-grams that are as frequent. Counts travel as arrays, one for each part of the hashes.
     """
+    parts = total // TASK_NGRAMS + texts.sparkSession.sparkContext.defaultParallelism
+    edges = np.array([(1 << 64) * part // parts - (1 << 63) for part in range(1, parts)], np.int64)
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shorter.value
-        for batch in sliced(batches, most=32 << 20):
-            found = []
-            for text in batch.column("text").to_pylist():
-                words = vocabulary.value.numbers(lowered_words(text))
-                if len(words) < order:
-                    continue
-                parts = [words[i : len(words) - order + 1 + i] for i in range(order)]
-                fit = reduce(np.logical_and, [part >= 0 for part in parts])
-                found.append(reduce(lambda value, part: value * size + part, [part[fit] for part in parts]))
-            values, counts = np.unique(np.concatenate(found or [np.zeros(0, np.int64)]), return_counts=True)
-            if order > 2:
-                fit = np.isin(values // size, known) & np.isin(values % size ** (order - 1), known)
-                values, counts = values[fit], counts[fit]
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts, pa.int64())], ["ngram", "n"])
-
-    return texts.select("text").mapInArrow(counted, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+        hashes = NativeHashes()
+        for batch in sliced(batches, most=16 << 20):
+            *_, (left, keys, at) = ngrams_of(hashed_words(batch, hashes)[0], order, [table.value for table in tables])
+            _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+            at = at[first]
+            cuts = [0, *np.searchsorted(keys[at], edges), len(at)]
+            columns = [left[at], left[at + 1], n.astype(np.uint32)]
+            packed = [pa.array([column[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for column in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *packed], ["part", "left", "right", "n"])
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [[np.frombuffer(b"".join(batch.column(name).to_pylist()), kind) for name, kind in (("left", np.int64), ("right", np.int64), ("n", np.uint32))] for batch in batches]
+        if not found:
+            return
+        left, right, n = map(np.concatenate, zip(*found))
+        keys, first, at = np.unique(joined(left, right), return_index=True, return_inverse=True)
+        sums = np.bincount(at, n, len(keys)).astype(np.int64)
+        fit = sums >= least
+        yield pa.RecordBatch.from_arrays([pa.array(column[fit]) for column in (left[first], right[first], keys, sums)], ["left", "right", "ngram", "n"])
+
+    dealt = texts.select("text").mapInArrow(counted, "part int, left binary, right binary, n binary").repartitionById(parts, "part")
+    return dealt.mapInArrow(summed, "left long, right long, ngram long, n long")
 
 
 class Automaton:
-    """States with arcs by word, and a failure arc from each state to a shorter context."""
+    """The same model for few n-grams, held in memory and read word by word: states with arcs by
+    word, and a failure arc from each state to a shorter context."""
 
     def __init__(self, unigrams: list[int], total: int, distinct: int, ngrams: dict[tuple[int, ...], int]):
         """``unigrams`` has the counts of the frequent words by number; ``total`` and ``distinct``
@@ -147,77 +196,93 @@ class Automaton:
         return total
 
 
-def learn(texts: DataFrame, counts: DataFrame, total: int, distinct: int, share: float, order: int) -> tuple[Vocabulary, Automaton]:
-    """The automaton of the frequent words and n-grams of ``texts``, whose word counts are given."""
-    context = texts.sparkSession.sparkContext
-    frequent = counts.where((F.col("word") != END) & (F.col("n") >= share * total)).orderBy(F.desc("n"), "word").collect()
-    ends = counts.where(F.col("word") == END).first()
-    unigrams = [ends.n if ends else 0, *(row.n for row in frequent)]
-    vocabulary = Vocabulary({END: 0} | {bytes(row.word): number for number, row in enumerate(frequent, 1)})
-    words, size = context.broadcast(vocabulary), len(unigrams)
-    ngrams: dict[tuple[int, ...], int] = {}
-    kept = np.zeros(0, np.int64)
+def learn(texts: DataFrame, counts: DataFrame, total: int, distinct: int, least: int, order: int) -> tuple[DataFrame, list[Broadcast]]:
+    """(hash, n, gain) of all words and of the n-grams in the model, and a bit table of the
+    repeated words and of the n-grams of each length."""
+    shorter = counts.select(F.xxhash64("word").alias("ngram"), "n", ((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("chance"))
+    gains = [shorter.select("ngram", "n", F.lit(0.0).alias("gain"))]
+    tables = [bit_table(shorter.where(F.col("n") >= least).select("ngram"))]
     for length in range(2, order + 1):
-        if size**length >= 1 << 63:
-            raise ValueError(f"{length}-grams of {size} words do not fit 64 bits; raise share")
-        found = count_ngrams(texts, words, size, length, context.broadcast(kept)).where(F.col("n") >= max(2, share * total)).collect()
-        kept = np.array(sorted(row.ngram for row in found), np.int64)
-        ngrams |= {tuple(row.ngram // size**i % size for i in reversed(range(length))): row.n for row in found}
-    return vocabulary, Automaton(unigrams, total, distinct, ngrams)
+        found = count_ngrams(texts, total, length, tables, least)
+        found = found.join(shorter.select(F.col("ngram").alias("left"), F.col("n").alias("times")), "left")
+        found = found.join(shorter.select(F.col("ngram").alias("right"), F.col("chance").alias("lower")), "right")
+        found = found.select("left", "ngram", "n", ((F.col("n") - DISCOUNT) / F.col("times")).alias("chance"), "lower").checkpoint()
+        rest = [F.greatest(1 - F.sum(column), F.lit(1e-12)) for column in ("chance", "lower")]
+        backoffs = found.groupBy("left").agg(F.log10(rest[0] / rest[1]).alias("backoff"))
+        gains.append(backoffs.select("left", F.lit(0).cast("long"), "backoff"))
+        gains.append(found.join(backoffs, "left").select("ngram", "n", F.log10(F.col("chance") / F.col("lower")) - F.col("backoff")))
+        tables.append(bit_table(found.select("ngram")))
+        shorter = found.select("ngram", "n", "chance")
+    return reduce(DataFrame.union, gains).groupBy(F.col("ngram").alias("hash")).agg(F.sum("n").alias("n"), F.sum("gain").alias("gain")).checkpoint(), tables
 
 
 def score_texts(
-    texts: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", share: float = 2e-6, order: int = 3
+    texts: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", share: float = 2e-6, order: int = 3, least: int = 2
 ) -> DataFrame:
     """Scores of all texts under a model of those that are not ``held_out``, one row per input row.
 
     Columns: id, held_out, n_tokens (words and one END), n_known (seen in training), train_tokens,
     base_score (log10 under add-one unigrams) and score (log10 under the backoff model, whose last
     resort are the same unigrams). Null and empty texts consist of END alone. A null ``held_out``
-    counts as false. Without training texts every word is equally unlikely.
+    counts as false. Without training texts every word is equally unlikely. ``share`` decides only
+    what is held in memory, never a score.
     """
     shared_root(texts.sparkSession)
     rows = texts.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text(text_column).alias("text")
     )
     training = rows.where(~F.col("held_out"))
-    counts = count_words(training).checkpoint()
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    model = texts.sparkSession.sparkContext.broadcast(learn(training, counts, *sums, share, order))
-    kind = type_of(rows, "id")
+    with shuffles_dropped(texts.sparkSession):
+        counts = count_words(training).checkpoint()
+        sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+        gains, tables = learn(training, counts, *sums, least, order)
+    frequent = gains.where(F.col("n") >= share * sums.total).orderBy("hash").toArrow().to_pandas()
+    # a last row that no hash reaches, so that every search ends at a row
+    held = texts.sparkSession.sparkContext.broadcast(
+        (np.append(frequent["hash"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(frequent["gain"].to_numpy(float), 0), np.append(frequent["n"].to_numpy(float), 0))
+    )
+    kind, space = type_of(rows, "id"), sums.total + sums.distinct + 1
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, and one for each of its rare words, which has a hash and a count."""
-        vocabulary, automaton = model.value
+        """A row for each text, and one for each of its words and n-grams that are not held."""
+        hashes, (keys, gain, times) = NativeHashes(), held.value
         for batch in sliced(batches):
-            found: list[tuple] = []
-            numbers: list[int] = []
-            for at, (row, text) in enumerate(zip(batch.column("row").to_pylist(), batch.column("text").to_pylist())):
-                words = lowered_words(text)
-                known = [*map(vocabulary.__getitem__, words), 0]
-                rare = Counter(word for word, number in zip(words, known) if number < 0)
-                base = sum(automaton.unigram[number] for number in known if number >= 0)
-                found.append((row, row, 0, len(known), len(known) - rare.total() if sums.total else 0, base, automaton.score(known)))
-                numbers.append(at)
-                found.extend((row, spark_hash(word), n, 0, 0, 0.0, 0.0) for word, n in rare.items())
-                numbers.extend([None] * len(rare))
-            taken = pa.array(numbers, pa.int64())
-            columns = [pa.array(column, pa.float64() if i > 4 else pa.int64()) for i, column in enumerate(zip(*found))]
+            words, sizes = hashed_words(batch, hashes)
+            owner, size = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+            known, base, score = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
+            others = []
+            lengths = [(words[1:], owner)]
+            lengths += [(ngrams[at], owner[at + length]) for length, (_, ngrams, at) in enumerate(ngrams_of(words, order, [table.value for table in tables]))]
+            for length, (found, of) in enumerate(lengths, 1):
+                at = np.searchsorted(keys, found)
+                hit = keys[at] == found
+                score += np.bincount(of[hit], gain[at[hit]], size)
+                if length == 1:
+                    known += np.bincount(of[hit], minlength=size)
+                    base += np.bincount(of[hit], np.log10((times[at[hit]] + 1) / space), size)
+                found, of = found[~hit], of[~hit]
+                _, first, n = np.unique(joined(of, found), return_index=True, return_counts=True)
+                others.append((of[first], found[first], n, n if length == 1 else np.zeros_like(n)))
+            of, found, n, rare = map(np.concatenate, zip(*others))
+            row, none = batch.column("row").to_numpy(), np.zeros(len(of), np.int64)
+            taken = pa.array(np.arange(size + len(of)), mask=np.arange(size + len(of)) >= size)
+            start = np.zeros(size, np.int64)
+            columns = [(row, row[of]), (row, found), (start, n), (start, rare), (sizes, none), (known, none), (base, none.astype(float)), (base + score, none.astype(float))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(taken), batch.column("held_out").take(taken), *columns], ["id", "held_out", "row", "hash", "rare", "n_tokens", "n_known", "base", "score"]
+                [batch.column("id").take(taken), batch.column("held_out").take(taken), *(pa.array(np.concatenate(column)) for column in columns)],
+                ["id", "held_out", "row", "hash", "times", "rare", "n_tokens", "n_known", "base", "score"],
             )
 
-    parts = rows.mapInArrow(scored, f"id {kind}, held_out boolean, row long, hash long, rare long, n_tokens long, n_known long, base double, score double")
+    parts = rows.mapInArrow(scored, f"id {kind}, held_out boolean, row long, hash long, times long, rare long, n_tokens long, n_known long, base double, score double")
     seen = F.coalesce(F.col("n"), F.lit(0))
-    own = F.col("rare") * F.log10((seen + 1) / F.lit(float(sums.total + sums.distinct + 1)))
-    known = counts.where(F.col("n") < share * sums.total).select(F.xxhash64("word").alias("hash"), "n")
-    summed = parts.join(known, "hash", "left").groupBy("row").agg(
+    own = F.col("rare") * F.log10((seen + 1) / F.lit(float(space)))
+    summed = parts.join(gains.where(F.col("n") < share * sums.total), "hash", "left").groupBy("row").agg(
         F.max("id").alias(id_column),
         F.max("held_out").alias("held_out"),
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(seen > 0, F.col("rare")).otherwise(0)).alias("n_known"),
         F.lit(int(sums.total)).alias("train_tokens"),
         F.sum(F.col("base") + own).alias("base_score"),
-        F.sum(F.col("score") + own).alias("score"),
+        F.sum(F.col("score") + own + F.col("times") * F.coalesce(F.col("gain"), F.lit(0.0))).alias("score"),
     )
     return summed.drop("row")

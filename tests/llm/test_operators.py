@@ -142,6 +142,27 @@ def test_backoff_model_is_a_distribution_and_keeps_exact_unigrams(texts):
         assert sum(chances) + 10**cost * (1 - sum(10**value for value in model.unigram)) == pytest.approx(1)
 
 
+def test_every_repeated_ngram_counts_at_any_corpus_size(spark):
+    # Made-up texts: a rare phrase that occurs twice beside a growing number of other words.
+    rows = [(i, prose(i, 60)) for i in range(40)] + [(40, "quartz lanterns hum"), (41, "quartz lanterns hum"), (42, "quartz lanterns hum the unseen"), (43, None)]
+    plain = [[*(text or "").encode().lower().split()] for _, text in rows]
+    training = plain[:42] + plain[43:]
+    counts = Counter(word for words in training for word in [*words, b""])
+    numbers = {word: i for i, word in enumerate(sorted(counts))}
+    ngrams = Counter()
+    for words in training:
+        ids = [0, *(numbers[word] for word in words), 0]
+        ngrams.update(tuple(ids[i : i + n]) for n in (2, 3) for i in range(len(ids) - n + 1))
+    model = lm.Automaton([counts[word] for word in numbers], counts.total(), len(counts), {ngram: n for ngram, n in ngrams.items() if n > 1})
+    unseen = np.log10(1 / (counts.total() + len(counts) + 1))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for share in (2e-6, 0.01, 1.0):
+        got = by_id(lm.score_texts(frame, F.col("doc_id") == 42, share=share))
+        for i, words in enumerate(plain):
+            ids = [*(numbers.get(word, -1) for word in words), 0]
+            assert got[i].score == pytest.approx(model.score(ids) + unseen * ids.count(-1))
+
+
 def test_longest_url_rule_decides(spark):
     rules = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "example.com", "/en/"), url_filter.Rule("allow", "www.example.com", "/en/")]
     urls = {
