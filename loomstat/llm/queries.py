@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm import bpe, embedding_dedup, line_dedup, lm, mixing, ngram_join, quality_model, quality_rules, token_counts, url_filter
+from loomstat.llm import bpe, embedding_dedup, exact_dedup, lexical_search, line_dedup, lm, mixing, ngram_join, quality_model, quality_rules, token_counts, url_filter
 from loomstat.sources.tables import read_table
 
 #: Longer texts do not fit the context of the models that read them.
@@ -91,3 +91,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document belongs in a corpus with the target shares of languages."""
     return mixing.document_rates(read_table(spark, folder, "documents"), LANGUAGE_TARGETS, F.col("lang")).drop("row")
+
+
+def equal_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, which of them stays, and a digest of the text."""
+    return exact_dedup.group_equal_texts(read_table(spark, folder, "documents"), [digest(F.col("text")).alias("text_sha256")])
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
