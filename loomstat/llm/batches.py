@@ -6,7 +6,9 @@ White space here means the six characters ``\\x20`` and ``\\x09``-``\\x0D``: exa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,38 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+#: What this Python worker keeps from one task to the next: its owner, key and value.
+kept: list[Any] = []
+
+
+def keep_in_worker(owner: str, key: Hashable, make: Callable[[], Any]) -> Any:
+    """One value that outlives a task. It makes room when another key or operator needs the worker."""
+    if kept[:2] != [owner, key]:
+        make_room()
+        kept[:] = [owner, key, make()]
+    return kept[2]
+
+
+def make_room(owner: str = "") -> None:
+    """Drop what another operator has kept, and give freed memory back to the system.
+
+    Workers live on from stage to stage, and so would the memory that their tasks have freed.
+    """
+    if kept and kept[0] != owner:
+        kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 8 << 20, owner: str = "") -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``most`` bytes, one row at least.
 
     Memory then follows the longest text, not the number of rows that Spark puts in a batch.
+    ``owner`` names the operator whose kept value the task goes on to use.
     """
+    make_room(owner)
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         parts = np.cumsum(sizes, dtype=np.int64) // most

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from loomstat.llm.batches import sliced, type_of, whole_text
+from loomstat.llm.batches import keep_in_worker, sliced, type_of, whole_text
 
 #: So many equal tokens in a row count as agreement.
 AGREED = 6
@@ -74,14 +73,13 @@ class BpeEncoder:
         return pa.array(self.tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> BpeEncoder:
     """The encoder of this Python worker, kept with its cache from one task to the next.
 
     Spark already runs one worker per core, so the tokenizer's own threads would only compete.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return BpeEncoder(definition)
+    return keep_in_worker("bpe", definition, lambda: BpeEncoder(definition))
 
 
 def common(a: list, b: list) -> int:
@@ -165,11 +163,11 @@ def encode_texts(
         return pa.RecordBatch.from_arrays([ids, lists, encoder().decode(lists)], ["id", "ids", "decoded"])
 
     def encode_short(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, owner="bpe"):
             yield result(batch.column("id"), [encoder().encode(text) for text in batch.column("text").to_pylist()])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, owner="bpe"):
             for row, text in enumerate(batch.column("text").to_pylist()):
                 pieces = halves(text, piece_chars)
                 same = pa.array([row] * len(pieces), pa.int64())
@@ -179,7 +177,7 @@ def encode_texts(
                 )
 
     def encode_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, owner="bpe"):
             yield batch.append_column("tokens", pa.array([encoder().encode(text) for text in batch.column("text").to_pylist()], pa.binary()))
 
     def join(pieces: pd.DataFrame) -> pd.DataFrame:

@@ -11,14 +11,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from loomstat.llm.batches import sliced, type_of, whole_text
+from loomstat.llm.batches import keep_in_worker, sliced, type_of, whole_text
 
 SPACE = "▁"  # how the model's pieces write a space
 PRE_TOKEN = re.compile(r" ( *[^ ]+| *)")
@@ -59,10 +58,9 @@ class PieceCounts(dict):
         return sum(map(self.__getitem__, pre_tokens(text)))
 
 
-@lru_cache(maxsize=1)
-def worker_counts(model: bytes, frequent: tuple[tuple[str, int], ...]) -> PieceCounts:
+def worker_counts(tables: tuple[bytes, tuple[tuple[str, int], ...]]) -> PieceCounts:
     """Both tables of this Python worker, kept from one task to the next."""
-    return PieceCounts(model, dict(frequent))
+    return keep_in_worker("pieces", tables, lambda: PieceCounts(tables[0], dict(tables[1])))
 
 
 def read_model(path: str) -> bytes:
@@ -113,8 +111,8 @@ def count_tokens(
     table = spark.sparkContext.broadcast((model, tuple((word, encoder[word]) for word in words)))
 
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = worker_counts(*table.value)
-        for batch in sliced(batches):
+        lengths = worker_counts(table.value)
+        for batch in sliced(batches, owner="pieces"):
             found = [lengths.of(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(found, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
