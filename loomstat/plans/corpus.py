@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions import text as tx
@@ -63,12 +63,15 @@ def whole_word_pairs(files: DataFrame) -> DataFrame:
     return C.count_by(C.explode_pairs(files, pairs), ("w1", "w2"))
 
 
-def number_word_line_pairs(files: DataFrame, skip_last: bool) -> DataFrame:
-    """Number-word pairs within lines of lower-cased ``space_or_dot`` tokens, filtered before
-    the shuffle."""
+def number_word_pairs_of_lines(skip_last: bool) -> Column:
+    """Number-word pairs within lines of lower-cased ``space_or_dot`` tokens."""
     pairs = P.line_pairs(F.col("text"), tx.space_or_dot_lower_tokens, skip_last=skip_last)
-    kept = F.filter(pairs, lambda p: tx.is_number_word(p["w1"], p["w2"]))
-    return C.count_by(C.explode_pairs(files, kept), ("w1", "w2"))
+    return F.filter(pairs, lambda p: tx.is_number_word(p["w1"], p["w2"]))
+
+
+def number_word_line_pairs(files: DataFrame, skip_last: bool) -> DataFrame:
+    """Counts of the number-word pairs within lines, filtered before the shuffle."""
+    return C.count_by(C.explode_pairs(files, number_word_pairs_of_lines(skip_last)), ("w1", "w2"))
 
 
 def shard_pairs(files: DataFrame, mode: str, number_word: bool = False) -> DataFrame:
@@ -319,19 +322,59 @@ def first100_number_word_pairs(spark: SparkSession, folder: str, k: int = TOP_K)
     return C.first_k(source_number_word_pair_counts(spark, folder), k, ("w1", "w2"))
 
 
-def cumulative_word_band(spark: SparkSession, folder: str, centre: int = BAND_CENTRE, radius: int = BAND_RADIUS) -> DataFrame:
-    """For each growing shard prefix, whole words whose count over the prefix is in the band."""
-    files = corpus_files(spark, folder, ("file_id", "shard", "text"))
-    per_shard = word_counts(files, "whole_word", ("shard",))
-    return X.cumulative_band(per_shard, X.shard_order(read_wiki_files(spark, folder)), ("token",), centre, radius)
+def per_shard_counts(files: DataFrame, pairs: Column) -> DataFrame:
+    """``(shard, w1, w2, n)`` of a column of pairs."""
+    return C.count_by(C.explode_pairs(files, pairs, ("shard",)), ("shard", "w1", "w2"))
+
+
+def written_band(per_shard: DataFrame, order: DataFrame, keys: tuple[str, ...], centre: int, radius: int, out: str) -> DataFrame:
+    """The band of every prefix, written to a folder each and read back."""
+    X.write_per_prefix(X.cumulative_band(per_shard, order, keys, centre, radius), order, out)
+    schema = ", ".join([*(f"{key} string" for key in keys), "n bigint"])
+    return X.read_per_prefix(per_shard.sparkSession, out, schema).select("last_shard", *keys, "n")
+
+
+def cumulative_word_band(
+    spark: SparkSession, folder: str, centre: int = BAND_CENTRE, radius: int = BAND_RADIUS, out: str | None = None
+) -> DataFrame:
+    """For each growing shard prefix, whole words whose count over the prefix is in the band.
+
+    Each prefix has its own folder below ``out``. A stopped run goes on with the first one missing.
+    """
+    per_shard = word_counts(corpus_files(spark, folder, ("file_id", "shard", "text")), "whole_word", ("shard",))
+    return written_band(per_shard, X.shard_order(read_wiki_files(spark, folder)), ("token",), centre, radius, out or fresh_folder(spark, "word-bands"))
 
 
-def cumulative_pair_band(spark: SparkSession, folder: str, centre: int = BAND_CENTRE, radius: int = BAND_RADIUS) -> DataFrame:
-    """For each growing shard prefix, whole-word pairs whose count over the prefix is in the band."""
+def cumulative_pair_band(
+    spark: SparkSession, folder: str, centre: int = BAND_CENTRE, radius: int = BAND_RADIUS, out: str | None = None
+) -> DataFrame:
+    """For each growing shard prefix, whole-word pairs whose count over the prefix is in the band;
+    written like :func:`cumulative_word_band`."""
     files = corpus_files(spark, folder, ("file_id", "shard", "text"))
-    pairs = P.file_pairs(tx.whole_word_tokens("text"))
-    per_shard = C.count_by(C.explode_pairs(files, pairs, ("shard",)), ("shard", "w1", "w2"))
-    return X.cumulative_band(per_shard, X.shard_order(read_wiki_files(spark, folder)), ("w1", "w2"), centre, radius)
+    per_shard = per_shard_counts(files, P.file_pairs(tx.whole_word_tokens("text")))
+    return written_band(per_shard, X.shard_order(read_wiki_files(spark, folder)), ("w1", "w2"), centre, radius, out or fresh_folder(spark, "pair-bands"))
+
+
+def cumulative_top100(spark: SparkSession, folder: str, k: int = TOP_K, out: str | None = None) -> DataFrame:
+    """The two published top lists of every growing shard prefix: most frequent words, and pairs of a
+    number and a word.
+
+    Each list and prefix has a folder below ``out`` with its lines in ascending order of count. A
+    stopped run goes on with the first one missing.
+    """
+    out = out or fresh_folder(spark, "top-lists")
+    files, order = corpus_files(spark, folder, ("file_id", "shard", "text")), X.shard_order(read_wiki_files(spark, folder))
+    lists = {
+        "top100_words": (word_counts(files, "whole_word", ("shard",)), ("token",)),
+        "top100_number_word_pairs": (per_shard_counts(files, number_word_pairs_of_lines(skip_last=True)), ("w1", "w2")),
+    }
+    found = []
+    for job, (per_shard, keys) in lists.items():
+        top = X.cumulative_top(per_shard, order, keys, k).select("last_shard", F.concat_ws(":", *keys).alias("token"), "n", "rank")
+        X.write_per_prefix(top, order, f"{out}/{job}", lines_by=("n", "token"))
+        back = X.read_per_prefix(spark, f"{out}/{job}", "token string, n bigint, rank int", lines=True)
+        found.append(back.select(F.lit(job).alias("job"), "last_shard", "rank", "token", "n"))
+    return found[0].unionByName(found[1])
 
 
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:

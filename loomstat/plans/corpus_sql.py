@@ -134,16 +134,17 @@ MERGE_LISTED_SHARD_COUNTS = (
 )
 
 _LINE_DOT_PAIRS = (
-    "SELECT {pairs} AS ps FROM (SELECT {tokens} AS t FROM (SELECT unnest({lines}) AS l FROM ({files})))"
+    "SELECT shard, {pairs} AS ps FROM (SELECT shard, {tokens} AS t FROM (SELECT shard, unnest({lines}) AS l FROM ({files})))"
 )
 
 
-def _number_word_line_pairs(skip_last: bool) -> str:
+def _number_word_line_pairs(skip_last: bool, by: str = "") -> str:
+    keep = f"{by}, " if by else ""
     n = "len(t) - 1" if skip_last else "len(t)"
     pairs = f"list_transform(generate_series(2, {n}), lambda i: {{'w1': t[i - 1], 'w2': t[i]}})"
     inner = _LINE_DOT_PAIRS.format(pairs=pairs, tokens=_DOT_LOWER_LINE, lines=_LINES, files=_FILES)
     return (
-        f"SELECT p.w1 AS w1, p.w2 AS w2, count(*)::BIGINT AS n FROM (SELECT unnest(ps) AS p FROM ({inner})) "
+        f"SELECT {keep}p.w1 AS w1, p.w2 AS w2, count(*)::BIGINT AS n FROM (SELECT shard, unnest(ps) AS p FROM ({inner})) "
         "WHERE regexp_full_match(p.w1, '[0-9]+') AND regexp_full_match(p.w2, '[a-z]+') GROUP BY ALL"
     )
 
@@ -206,6 +207,23 @@ CUMULATIVE_PAIR_BAND = (
 )
 
 
+def _top_of_prefixes(job: str, token: str, keys: str, per_shard: str) -> str:
+    return (
+        f"SELECT '{job}' AS job, last_shard, rank, {token} AS token, n FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY last_shard ORDER BY n DESC, {keys})::INTEGER AS rank FROM ("
+        f"SELECT s.shard AS last_shard, {keys}, sum(c.n)::BIGINT AS n "
+        f"FROM ({_SHARDS}) s JOIN ({_SHARDS}) x ON x.k <= s.k JOIN ({per_shard}) c ON c.shard = x.shard GROUP BY ALL)) WHERE rank <= 100"
+    )
+
+
+_NUMBER_WORDS_PER_SHARD = _number_word_line_pairs(True, "shard")
+CUMULATIVE_TOP100 = (
+    _top_of_prefixes("top100_words", "token", "token", _WHOLE_PER_SHARD)
+    + " UNION ALL "
+    + _top_of_prefixes("top100_number_word_pairs", "w1 || ':' || w2", "w1, w2", _NUMBER_WORDS_PER_SHARD)
+)
+
+
 def _mode(name: str, tokens: str) -> str:
     return f"SELECT '{name}' AS mode, unnest({tokens}) AS token FROM ({_FILES})"
 
@@ -260,6 +278,7 @@ QUERIES = {
     "source_pair_band": SOURCE_PAIR_BAND,
     "top100_letter_pairs": TOP100_LETTER_PAIRS,
     "source_number_word_pair_counts": SOURCE_NUMBER_WORD_PAIR_COUNTS,
+    "large_file_pair_counts": _LETTER_SHARD_PAIRS,
     "first100_number_word_pairs": FIRST100_NUMBER_WORD_PAIRS,
     "corpus_lines": CORPUS_LINES,
     "ingest_wiki_files": INGEST_WIKI_FILES,
@@ -267,6 +286,7 @@ QUERIES = {
     "vocabulary_growth": VOCABULARY_GROWTH,
     "cumulative_word_band": CUMULATIVE_WORD_BAND,
     "cumulative_pair_band": CUMULATIVE_PAIR_BAND,
+    "cumulative_top100": CUMULATIVE_TOP100,
     "tokenizer_mode_summary": TOKENIZER_MODE_SUMMARY,
     "incremental_word_counts": LETTER_WORD_COUNTS,
     "streaming_word_counts": LETTER_WORD_COUNTS,

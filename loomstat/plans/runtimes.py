@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstat.operators.ordered import overlapping_pairs, state_as_of
 from loomstat.sources.tables import read_table
-from loomstat.sources.wiki import corpus_files, utf8_bytes
+from loomstat.sources.wiki import corpus_files, read_wiki_files, utf8_bytes
 
 PREFIXES = 11
 OUTLIER_FACTOR = 1.5
@@ -154,3 +155,68 @@ def run_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Join the run log with shard sizes from the corpus: MB/s of each successful run."""
     sizes = shard_bytes(corpus_files(spark, folder, ("file_id", "shard", "text")))
     return throughput(distinct_runs(run_log(spark, folder)), sizes)
+
+
+def timed_spans(runs: DataFrame) -> DataFrame:
+    """Successful runs with ``start`` and ``end`` in whole microseconds."""
+    ok = runs.where(is_success() & ~F.isnan("wall_seconds") & (F.col("wall_seconds") > 0) & (F.col("wall_seconds") < float("inf")))
+    start = F.unix_micros("started_at")
+    return ok.withColumn("start", start).withColumn("end", start + F.round(F.col("wall_seconds") * 1_000_000).cast("bigint"))
+
+
+def concurrent_pairs(spans: DataFrame) -> DataFrame:
+    """``(run_a, run_b, overlap_seconds)`` of the runs that share time; time cells are as wide as the
+    average run is long, so a run lies in two cells on average."""
+    width = spans.select(F.greatest(F.avg(F.col("end") - F.col("start")).cast("bigint"), F.lit(1))).first()[0] or 1
+    pairs = overlapping_pairs(spans, "run_id", "start", "end", width)
+    return pairs.select(F.col("a").alias("run_a"), F.col("b").alias("run_b"), (F.col("shared") / 1_000_000).alias("overlap_seconds"))
+
+
+def concurrent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which successful runs ran at the same time, and for how long."""
+    return concurrent_pairs(timed_spans(distinct_runs(run_log(spark, folder))))
+
+
+def landed_files(files: DataFrame) -> DataFrame:
+    """``(file_id, shard, landed_at, files, bytes)`` of every file, without moving any text."""
+    sized = files.select("file_id", "shard", "landed_at", utf8_bytes("text").alias("bytes")).dropDuplicates(["file_id"])
+    return sized.withColumn("files", F.lit(1).cast("bigint"))
+
+
+def shards_read(runs: DataFrame) -> DataFrame:
+    """``(run_id, shard, landed_at)``: each shard that a run reads, once, and when the run started."""
+    return runs.select("run_id", F.explode(F.array_distinct(F.split("folders", "-"))).alias("shard"), F.col("started_at").alias("landed_at"))
+
+
+def shard_states(runs: DataFrame, landed: DataFrame) -> DataFrame:
+    """The state of each shard that a run reads at the moment when the run started."""
+    states = state_as_of(landed, shards_read(runs), "shard", "landed_at", "file_id", ("files", "bytes"))
+    return states.select(
+        "run_id", "shard", F.col("files").cast("bigint"), F.col("bytes").cast("bigint"), F.col("last.key").alias("last_file_id"), F.col("last.time").alias("last_landed_at")
+    )
+
+
+def corpus_at_run_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes of each shard that had landed when each run started, and the last file of them."""
+    return shard_states(distinct_runs(run_log(spark, folder)), landed_files(read_wiki_files(spark, folder)))
+
+
+def explain_run_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Every successful run beside what is normal for it, what else ran meanwhile, and how many of its
+    files had not landed yet."""
+    spans = timed_spans(distinct_runs(run_log(spark, folder))).checkpoint()
+    expected = spans.groupBy("job", "engine", "shard_index").agg(F.median("wall_seconds").alias("expected_seconds"))
+    pairs = concurrent_pairs(spans)
+    sides = pairs.select(F.explode(F.array("run_a", "run_b")).alias("run_id"), "overlap_seconds")
+    busy = sides.groupBy("run_id").agg(F.count(F.lit(1)).alias("other_runs"), F.sum("overlap_seconds").alias("busy_seconds"))
+    landed = landed_files(read_wiki_files(spark, folder)).checkpoint()
+    totals = landed.groupBy("shard").agg(F.count(F.lit(1)).alias("all_files"))
+    missing = shard_states(spans, landed).join(totals, "shard").groupBy("run_id").agg(F.sum(F.col("all_files") - F.col("files")).alias("missing_files"))
+    joined = spans.join(expected, ["job", "engine", "shard_index"]).join(busy, "run_id", "left").join(missing, "run_id", "left")
+    return joined.select(
+        "run_id", "job", "engine", "shard_index", "wall_seconds", "expected_seconds",
+        (F.col("wall_seconds") / F.col("expected_seconds")).alias("slowdown"),
+        F.coalesce("other_runs", F.lit(0)).cast("bigint").alias("other_runs"),
+        F.coalesce("busy_seconds", F.lit(0.0)).alias("busy_seconds"),
+        F.coalesce("missing_files", F.lit(0)).cast("bigint").alias("missing_files"),
+    )

@@ -44,6 +44,31 @@ STREAMING_RUN_LOG = (
     f"FROM ({_RUNS})"
 )
 
+_SPANS = (
+    "SELECT *, epoch_us(started_at) AS s, epoch_us(started_at) + round(wall_seconds * 1000000)::BIGINT AS e "
+    f"FROM ({_OK}) WHERE isfinite(wall_seconds) AND wall_seconds > 0"
+)
+CONCURRENT_RUNS = (
+    f"WITH r AS ({_SPANS}) SELECT a.run_id AS run_a, b.run_id AS run_b, (least(a.e, b.e) - greatest(a.s, b.s)) / 1000000 AS overlap_seconds "
+    "FROM r a JOIN r b ON a.run_id < b.run_id AND a.s < b.e AND b.s < a.e AND least(a.e, b.e) > greatest(a.s, b.s)"
+)
+_READS = "SELECT DISTINCT run_id, started_at, unnest(string_split(folders, '-')) AS shard FROM ({runs})"
+_LANDED = "SELECT DISTINCT file_id, shard, landed_at, strlen(text) AS bytes FROM wiki_files"
+CORPUS_AT_RUN_START = (
+    f"SELECT r.run_id, r.shard, count(f.file_id)::BIGINT AS files, coalesce(sum(f.bytes), 0)::BIGINT AS bytes, "
+    "arg_max(f.file_id, (f.landed_at, f.file_id)) AS last_file_id, max(f.landed_at) AS last_landed_at "
+    f"FROM ({_READS.format(runs=_RUNS)}) r LEFT JOIN ({_LANDED}) f ON f.shard = r.shard AND f.landed_at <= r.started_at GROUP BY r.run_id, r.shard"
+)
+EXPLAIN_RUN_TIMES = (
+    f"WITH r AS ({_SPANS}), c AS ({CONCURRENT_RUNS}), "
+    "b AS (SELECT run_id, count(*) AS n, sum(overlap_seconds) AS t FROM (SELECT run_a AS run_id, overlap_seconds FROM c UNION ALL SELECT run_b, overlap_seconds FROM c) GROUP BY run_id), "
+    f"m AS (SELECT x.run_id, count(*) AS n FROM ({_READS.format(runs='r')}) x JOIN ({_LANDED}) f ON f.shard = x.shard AND f.landed_at > x.started_at GROUP BY x.run_id), "
+    "e AS (SELECT job, engine, shard_index, median(wall_seconds) AS v FROM r GROUP BY ALL) "
+    "SELECT r.run_id, r.job, r.engine, r.shard_index, r.wall_seconds, e.v AS expected_seconds, r.wall_seconds / e.v AS slowdown, "
+    "coalesce(b.n, 0)::BIGINT AS other_runs, coalesce(b.t, 0)::DOUBLE AS busy_seconds, coalesce(m.n, 0)::BIGINT AS missing_files "
+    "FROM r JOIN e USING (job, engine, shard_index) LEFT JOIN b USING (run_id) LEFT JOIN m USING (run_id)"
+)
+
 QUERIES = {
     "runtime_scaling_table": RUNTIME_SCALING_TABLE,
     "pair_word_runtime_ratio": PAIR_WORD_RUNTIME_RATIO,
@@ -51,4 +76,7 @@ QUERIES = {
     "pending_benchmark_points": PENDING_BENCHMARK_POINTS,
     "run_throughput": RUN_THROUGHPUT,
     "streaming_run_log": STREAMING_RUN_LOG,
+    "concurrent_runs": CONCURRENT_RUNS,
+    "corpus_at_run_start": CORPUS_AT_RUN_START,
+    "explain_run_times": EXPLAIN_RUN_TIMES,
 }

@@ -26,9 +26,28 @@ def distinct_files(raw: DataFrame, columns: tuple[str, ...] = CORPUS_COLUMNS) ->
     return raw.select(*columns).repartition("file_id").distinct()
 
 
+def without_repeats(raw: DataFrame, columns: tuple[str, ...] = CORPUS_COLUMNS) -> DataFrame:
+    """The same rows as :func:`distinct_files`, for a table read from Parquet, without moving any text.
+
+    Repeats are found by ``file_id`` and the place of each row in its Parquet file. What has to be left
+    out are few such places, so that Spark can send them to the rows.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    placed = raw.select("file_id", place.alias("place"))
+    repeated = placed.groupBy("file_id").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    surplus = placed.join(repeated, "file_id").where("place <> first").select("place")
+    return raw.select(*columns, place.alias("place")).join(surplus, "place", "left_anti").select(*columns)
+
+
 def corpus_files(spark: SparkSession, folder: str, columns: tuple[str, ...] = CORPUS_COLUMNS) -> DataFrame:
-    """The distinct files of a data folder, as the corpus jobs read them."""
-    return distinct_files(read_wiki_files(spark, folder), columns)
+    """The distinct files of a data folder, as the corpus jobs read them.
+
+    A table that Spark reads in fewer parts than it has cores is dealt out anew, as it would leave cores idle.
+    """
+    raw = read_wiki_files(spark, folder)
+    if raw.select("file_id").rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return distinct_files(raw, columns)
+    return without_repeats(raw, columns)
 
 
 def clean_documents(raw: DataFrame) -> DataFrame:
