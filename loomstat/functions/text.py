@@ -24,6 +24,8 @@ mode                          tokens
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with one evaluation of the value, also where ``body`` uses it for every element."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def file_lines(text: Column | str) -> Column:
     """The lines of a file: drop one final break, split at CRLF, CR or LF; empty text has none."""
     text = _col(text)

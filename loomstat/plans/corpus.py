@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.functions import text as tx
+from loomstat.functions.sql_tokens import register_tokenizers
 from loomstat.operators import counts as C
 from loomstat.operators import pairs as P
 from loomstat.operators import prefixes as X
@@ -393,6 +394,15 @@ def tokenizer_mode_summary(spark: SparkSession, folder: str) -> DataFrame:
     return mode_summary(corpus_files(spark, folder, ("file_id", "text")))
 
 
+def sql_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of the corpus in each tokenizer mode with its count, by the SQL table functions."""
+    functions = register_tokenizers(spark)
+    counts = " UNION ALL ".join(
+        f"SELECT '{name.removesuffix('_tokens')}' AS mode, token, count(*) AS n FROM {{files}}, LATERAL {name}(text) GROUP BY token" for name in functions
+    )
+    return spark.sql(counts, files=corpus_files(spark, folder, ("file_id", "text")))
+
+
 def approx_distinct_words_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct letter-run words per shard from HLL sketches."""
     files = corpus_files(spark, folder, ("file_id", "shard", "text"))

@@ -229,9 +229,8 @@ def _mode(name: str, tokens: str) -> str:
 
 
 _DOT_LOWER_FILE = f"flatten(list_transform({_LINES}, lambda l: {_DOT_LOWER_LINE}))"
-TOKENIZER_MODE_SUMMARY = (
-    "SELECT mode, sum(n)::BIGINT AS tokens, count(*)::BIGINT AS distinct_tokens FROM ("
-    "SELECT mode, token, count(*) AS n FROM ("
+SQL_TOKEN_COUNTS = (
+    "SELECT mode, token, count(*)::BIGINT AS n FROM ("
     + " UNION ALL ".join(
         _mode(m, t)
         for m, t in (
@@ -245,7 +244,33 @@ TOKENIZER_MODE_SUMMARY = (
             ("space_or_dot_case", _DOT_CASE_FILE),
         )
     )
-    + ") GROUP BY mode, token) GROUP BY mode"
+    + ") GROUP BY mode, token"
+)
+TOKENIZER_MODE_SUMMARY = (
+    f"SELECT mode, sum(n)::BIGINT AS tokens, count(*)::BIGINT AS distinct_tokens FROM ({SQL_TOKEN_COUNTS}) GROUP BY mode"
+)
+
+_DAILY = (
+    "SELECT day, token, count(*)::BIGINT AS n FROM (SELECT landed_at::DATE AS day, "
+    f"unnest({_LETTER_RUNS}) AS token FROM (SELECT DISTINCT file_id, text, landed_at FROM wiki_files)) GROUP BY ALL"
+)
+WORD_TRENDS = (
+    f"WITH d AS ({_DAILY}), t AS (SELECT day, sum(n) AS total FROM d GROUP BY day), "
+    "p AS (SELECT a.day, a.token, a.n, coalesce(sum(b.n), 0) AS before FROM d a LEFT JOIN d b "
+    "ON b.token = a.token AND b.day BETWEEN a.day - 7 AND a.day - 1 GROUP BY ALL) "
+    "SELECT p.day, p.token, p.n, (p.before / 7)::DOUBLE AS mean_before, CASE WHEN p.before > 0 THEN (p.n / t.total) / "
+    "(p.before / (SELECT sum(x.total) FROM t x WHERE x.day BETWEEN p.day - 7 AND p.day - 1)) END::DOUBLE AS lift FROM p JOIN t ON t.day = p.day"
+)
+
+_ARTICLE_WORDS = _WHOLE_WORDS.replace("text", f"array_to_string(list_filter({_LINES}, lambda l: NOT starts_with(l, '<doc ') AND l <> '</doc>'), chr(10))")
+FREQUENT_PHRASES = (
+    f"WITH w AS (SELECT file_id, unnest(t) AS word, generate_subscripts(t, 1) AS i FROM (SELECT file_id, {_ARTICLE_WORDS} AS t FROM ({_FILES}))), "
+    "p AS (SELECT word, lead(word, 1) OVER o AS b, lead(word, 2) OVER o AS c, lead(word, 3) OVER o AS d, lead(word, 4) OVER o AS e "
+    "FROM w WINDOW o AS (PARTITION BY file_id ORDER BY i)) "
+    + " UNION ALL ".join(
+        f"SELECT {phrase} AS phrase, {words} AS words, count(*)::BIGINT AS n FROM p GROUP BY 1 HAVING phrase IS NOT NULL AND count(*) >= 10"
+        for words, phrase in ((3, "word || ' ' || b || ' ' || c"), (4, "word || ' ' || b || ' ' || c || ' ' || d"), (5, "word || ' ' || b || ' ' || c || ' ' || d || ' ' || e"))
+    )
 )
 
 STREAMING_SHARD_ARRIVALS = (
@@ -287,6 +312,9 @@ QUERIES = {
     "cumulative_word_band": CUMULATIVE_WORD_BAND,
     "cumulative_pair_band": CUMULATIVE_PAIR_BAND,
     "cumulative_top100": CUMULATIVE_TOP100,
+    "sql_token_counts": SQL_TOKEN_COUNTS,
+    "word_trends": WORD_TRENDS,
+    "frequent_phrases": FREQUENT_PHRASES,
     "tokenizer_mode_summary": TOKENIZER_MODE_SUMMARY,
     "incremental_word_counts": LETTER_WORD_COUNTS,
     "streaming_word_counts": LETTER_WORD_COUNTS,
