@@ -21,13 +21,8 @@ from loomstat.operators import prefixes as X
 from loomstat.operators import sketches as K
 from loomstat.operators import stripes as S
 from loomstat.session import fresh_folder
-from loomstat.sources.wiki import (
-    clean_documents,
-    corpus_files,
-    line_rows,
-    read_wiki_files,
-    utf8_bytes,
-)
+from loomstat.sources.wiki import corpus_files, line_rows, read_wiki_files, utf8_bytes
+from loomstat.sources.wiki import ingest_wiki_files as land_documents
 from loomstat.sources.writers import read_by_shard, write_by_shard
 
 BAND_CENTRE = 1000
@@ -150,14 +145,27 @@ def mode_summary(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def ingest_wiki_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean document table: one row per file_id with ``n_chars``."""
-    return clean_documents(read_wiki_files(spark, folder))
+def stored_by_shard(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written as a table with one folder per shard and read back."""
+    write_by_shard(rows, path)
+    return read_by_shard(rows.sparkSession, path)
 
 
-def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line of every distinct file: file_id, shard, line_no, line."""
-    return line_rows(corpus_files(spark, folder, ("file_id", "shard", "text")))
+def ingest_wiki_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The clean document table: one row per file_id with ``n_chars``, stored by shard below ``out``.
+
+    ``report`` beside it has the number of repeated deliveries that were dropped.
+    """
+    out = out or fresh_folder(spark, "documents")
+    documents, report = land_documents(read_wiki_files(spark, folder))
+    report.write.parquet(f"{out}/report")
+    return stored_by_shard(documents, f"{out}/documents")
+
+
+def corpus_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One row per line of every distinct file: file_id, shard, line_no, line; stored by shard in ``out``."""
+    lines = line_rows(corpus_files(spark, folder, ("file_id", "shard", "text")))
+    return stored_by_shard(lines, out or fresh_folder(spark, "lines"))
 
 
 def top100_letter_words(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
@@ -259,16 +267,19 @@ def digit_run_count(spark: SparkSession, folder: str) -> DataFrame:
     return summed(per_shard, ("token",))
 
 
-def per_shard_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+def words_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     """Letter-run word counts of every shard separately: shard, token, n."""
     return word_counts(corpus_files(spark, folder, ("file_id", "shard", "text")), "letter_run", ("shard",))
 
 
+def per_shard_word_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The counts of :func:`words_by_shard`, stored by shard in ``out``."""
+    return stored_by_shard(words_by_shard(spark, folder), out or fresh_folder(spark, "shard-counts"))
+
+
 def per_shard_counts_roundtrip(spark: SparkSession, folder: str, split: Sequence[Sequence[str]] = ()) -> DataFrame:
     """Stored counts of each shard, merged in groups, beside a full recount of every word."""
-    path = fresh_folder(spark, "shard-counts")
-    write_by_shard(per_shard_word_counts(spark, folder), path)
-    merged = merged_by_groups(read_by_shard(spark, path), split).withColumnRenamed("n", "merged_n")
+    merged = merged_by_groups(per_shard_word_counts(spark, folder), split).withColumnRenamed("n", "merged_n")
     direct = word_counts(corpus_files(spark, folder, ("file_id", "text")), "letter_run").withColumnRenamed("n", "direct_n")
     zero = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
     return merged.join(direct, "token", "full").select("token", zero("shards"), zero("merged_n"), zero("direct_n"))
@@ -276,27 +287,29 @@ def per_shard_counts_roundtrip(spark: SparkSession, folder: str, split: Sequence
 
 def letter_word_band(spark: SparkSession, folder: str, centre: int = BAND_CENTRE, radius: int = BAND_RADIUS) -> DataFrame:
     """Letter-run words whose count merged over all shards lies inside the band."""
-    return C.in_band(summed(per_shard_word_counts(spark, folder), ("token",)), centre, radius)
+    return C.in_band(summed(words_by_shard(spark, folder), ("token",)), centre, radius)
 
 
 def shard_letter_word_band(spark: SparkSession, folder: str, centre: int = BAND_CENTRE, radius: int = BAND_RADIUS) -> DataFrame:
     """For each shard alone, the letter-run words whose count there lies inside the band."""
-    return C.in_band(per_shard_word_counts(spark, folder), centre, radius)
+    return C.in_band(words_by_shard(spark, folder), centre, radius)
 
 
 def merge_listed_shard_counts(
-    spark: SparkSession, folder: str, inputs: Sequence[str] = ("AA", "AB", "AA")
+    spark: SparkSession, folder: str, inputs: Sequence[str] = ("AA", "AB", "AA"), out: str | None = None
 ) -> DataFrame:
-    """Letter-run counts for a list of shard inputs, merged as a bag (a repeat counts again)."""
+    """Letter-run counts for a list of shard inputs, merged as a bag (a repeat counts again); stored in ``out``."""
     listed = spark.createDataFrame([(s,) for s in inputs], "shard string")
     files = corpus_files(spark, folder, ("file_id", "shard", "text")).where(F.col("shard").isin(list(set(inputs))))
     per_shard = word_counts(files, "letter_run", ("shard",))
-    return C.merge_listed(per_shard, listed, "shard", ("token",))
+    out = out or fresh_folder(spark, "merged-counts")
+    C.merge_listed(per_shard, listed, "shard", ("token",)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def top_words_per_shard(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent letter-run words of each shard: shard, rank, token, n."""
-    ranked = C.top_k_per_group(per_shard_word_counts(spark, folder), "shard", k, ("token",))
+    ranked = C.top_k_per_group(words_by_shard(spark, folder), "shard", k, ("token",))
     return ranked.select("shard", "rank", "token", "n")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstat.functions.text import letter_run_tokens
-from loomstat.plans.publishing import latest, mark_complete
+from loomstat.sources.runs import latest, mark_complete
 from loomstat.sources.tables import read_if_there
 
 COUNTS = "token string, files bigint, n bigint"

@@ -7,7 +7,6 @@ before for all readers at once and a failed run replaces nothing.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -19,7 +18,8 @@ from loomstat.plans.models import KEY
 from loomstat.plans.passengers import split_passengers
 from loomstat.session import fresh_folder
 from loomstat.sources import writers as W
-from loomstat.sources.tables import read_if_there, read_table
+from loomstat.sources.runs import latest, mark_complete
+from loomstat.sources.tables import read_table
 from loomstat.sources.wiki import corpus_files
 
 WORD, PAIR = ("token",), ("w1", "w2")
@@ -44,17 +44,6 @@ TUPLE_OUTPUTS = {
 }
 
 
-def mark_complete(spark: SparkSession, root: str, run: str) -> None:
-    """List a finished run as the newest of its root."""
-    spark.createDataFrame([(time.time_ns(), run)], "finished long, run string").write.mode("append").parquet(f"{root}/published")
-
-
-def latest(spark: SparkSession, root: str) -> str | None:
-    """The folder of the newest complete run below ``root``."""
-    runs = read_if_there(spark, f"{root}/published")
-    return None if runs is None else f"{root}/{runs.agg(F.max_by('run', 'finished')).first()[0]}"
-
-
 def output_size(spark: SparkSession, path: str, name: str, total: Column) -> DataFrame:
     """One row ``(output, lines, total)`` counted in the published text."""
     lines = spark.read.option("lineSep", "\n").text(path)
