@@ -172,11 +172,23 @@ class NgramGroups:
             first = np.concatenate([[True], ~same | other])
             fit = np.repeat(several, np.diff(np.append(starts, len(hashes)))) & first
             kept, at, counts = np.unique(names[fit], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(needs[fit][at]), pa.array(counts, pa.int64())], ["name", "need", "n"])
-
+            part = kept % parts
+            for number in np.unique(part):
+                own = part == number
+                packed = [pa.array([column[own].tobytes()], pa.binary()) for column in (kept, needs[fit][at].astype(np.int64), counts.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *packed], ["part", "name", "need", "n"])
+
+        def enough(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = [[np.frombuffer(b"".join(column.to_pylist()), np.int64) for column in batch.columns[1:]] for batch in batches]
+            if found:
+                names, needs, counts = map(np.concatenate, zip(*found))
+                kept, first, at = np.unique(names, return_index=True, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(kept[np.bincount(at, counts, len(kept)) >= needs[first]])], ["name"])
+
+        # the counts of each task travel packed, by parts of the names
+        parts = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         lists = self.rows.mapInArrow(posted, "hash long, name long, need int").repartition("hash")
-        counted = lists.mapInArrow(shared, "name long, need int, n long").groupBy("name").agg(F.sum("n").alias("n"), F.min("need").alias("need"))
-        return counted.where("n >= need").select("name")
+        return lists.mapInArrow(shared, "part long, name binary, need binary, n binary").repartition("part").mapInArrow(enough, "name long")
 
     def sets(self, names: DataFrame) -> DataFrame:
         """(id, hashes) of the sets with these names and of few others, with one text for each."""
