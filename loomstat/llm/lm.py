@@ -1,39 +1,41 @@
 """Log-probabilities of texts under a backoff n-gram model learned from the corpus.
 
 The model holds every n-gram that occurs ``least`` times or more in training, at any corpus size.
-A word's probability comes from the longest n-gram that ends in it; each word less of context costs
-a backoff weight. A text's score is therefore a sum over its words and n-grams, each of which has
-one gain, and n-grams that are not in the model add nothing.
+Its probabilities are interpolated: an n-gram's discounted share of its context, plus what the
+discounts leave times the probability under a context that is one word shorter. The last resort
+are add-one unigrams.
 
-The gains make up one distributed table, joined with what the texts need. Only those of words and
-n-grams with at least ``share`` of all training tokens are also held in memory, at most
-``1 / share`` of each length, which saves most of the shuffle.
+As an automaton, contexts are states, n-grams are arcs, and a state without an arc for a word
+fails over to the next shorter context, at a cost. Each text is read once from left to right.
+
+The n-grams stay distributed, in parts by hash. Texts are read in groups of a bounded size: a group
+asks each part for the n-grams that it has, and builds its pieces of the automaton from the answers.
+Hashes and counts travel as packed arrays, one row for each part and group.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from math import log10
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.batches import WordHashes, lowered_words, sliced, type_of, whole_text
-from loomstat.llm.bit_table import bit_table, may_hold
+from loomstat.llm.batches import WordHashes, keep_in_worker, lowered_words, make_room, sliced, type_of, whole_text
 from loomstat.session import shared_root
 
 #: The token behind the last word of a text. It is also what stands before the first word.
 END = b""
 DISCOUNT = 0.75
-#: N-grams that one task adds up in memory.
-TASK_NGRAMS = 4_000_000
+#: Bytes of text whose n-grams one task adds up, and that one group of texts holds.
+PART_BYTES, GROUP_BYTES = 24 << 20, 8 << 20
+#: Words for which one piece of the automaton is built.
+PIECE_WORDS = 500_000
+OWNER = "language model"
 
 
 @contextmanager
@@ -48,241 +50,249 @@ def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) over the column ``text``, one END for each row."""
-
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-
-        for batch in sliced(batches):
-            for text in batch.column("text").to_pylist():
-                seen.update(lowered_words(text))
-            seen[END] += batch.num_rows
-            if len(seen) > 500_000:
-                yield rows()
-                seen.clear()
-        yield rows()
-
-    return texts.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class NativeHashes(WordHashes):
-    """The hashes that ``functions.xxhash64`` gives for words."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh64_intdigest(word, 42)
-        if len(word) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = value
-        return value
+def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams, from those of all but their last and all but their first word."""
+    value = left * np.uint64(0x9E3779B97F4A7C15) + right * np.uint64(0xC2B2AE3D27D4EB4F)
+    value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return value ^ (value >> np.uint64(29))
 
 
-def hashed_words(batch: pa.RecordBatch, hashes: NativeHashes) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts with an END before, between and behind them, and the
     number of words of each text with its END."""
-    found = [hashes.of([*lowered_words(text), END]) for text in batch.column("text").to_pylist()]
-    return np.concatenate([hashes.of([END]), *found]).view(np.int64), np.array([len(words) for words in found], np.int64)
+    hashes = keep_in_worker(OWNER, "hashes", WordHashes)
+    found = [hashes.of([*lowered_words(text), END]) for text in texts]
+    return np.concatenate([hashes.of([END]), *found]), np.array([len(words) for words in found], np.int64)
 
 
-def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hashes of n-grams, from those of all but their last and all but their first word."""
-    value = left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    value = (value ^ (value >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (value ^ (value >> np.uint64(29))).view(np.int64)
+def leading_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
+
 
+def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes a bit table does not rule out."""
+    at = leading_bits(hashes, len(table).bit_length() + 2)
+    return (table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
 
-def ngrams_of(words: np.ndarray, order: int, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length from 2 to ``order``: hashes by first word of all but the last word and of
-    the n-gram, and where an n-gram within one text starts that the bit tables do not rule out."""
-    end, keys, fit = words[0], words, may_hold(tables[0], words)
+
+def ngrams_of(words: np.ndarray, end: np.uint64, order: int, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``order``: hashes by first word of contexts and n-grams, and where
+    an n-gram within one text starts whose parts the bit tables do not rule out."""
+    yield words, words, np.arange(1, len(words))
+    keys, fit = words, may_hold(tables[0], words) if tables else None
     for length in range(2, order + 1):
-        left, keys, fit = keys, joined(keys[:-1], keys[1:]), fit[:-1] & fit[1:]
+        contexts, keys, fit = keys, joined(keys[:-1], keys[1:]), fit[:-1] & fit[1:]
         if length > 2:
             fit &= words[1 : len(fit) + 1] != end
         if length <= len(tables):
             at = np.flatnonzero(fit)
             fit[at] = may_hold(tables[length - 1], keys[at])
-        yield left, keys, np.flatnonzero(fit)
+        yield contexts, keys, np.flatnonzero(fit)
+
+
+def cuts(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """Where each part begins and ends in sorted keys."""
+    parts = leading_bits(keys, bits)
+    starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
+    for start, stop in zip(starts, [*starts[1:], len(keys)]):
+        yield int(parts[start]), slice(start, stop)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
 
 
-def count_ngrams(texts: DataFrame, total: int, order: int, tables: list[Broadcast], least: int) -> DataFrame:
-    """(left, right, ngram, n) of the n-grams of ``order`` words that occur ``least`` times or more.
+def count_ngrams(texts: DataFrame, length: int, bits: int, tables: list[Broadcast], least: int) -> DataFrame:
+    """The n-grams of ``length`` words that occur ``least`` times or more, in ``2 ** bits`` parts.
 
-    ``left`` and ``right`` are the n-grams without the last and the first word. ``tables`` has the
-    words and shorter n-grams that are as frequent. Counts travel as arrays, one for each part of the hashes.
+    A row holds ``keys`` of one part, with their counts ``n`` and the sum of these, or with what
+    longer n-grams take from the counts of these keys as contexts (``taken``). ``tables`` has the
+    shorter n-grams that are as frequent.
     """
-    parts = total // TASK_NGRAMS + texts.sparkSession.sparkContext.defaultParallelism
-    edges = np.array([(1 << 64) * part // parts - (1 << 63) for part in range(1, parts)], np.int64)
+    dealt_schema = pa.schema({"part": pa.int32(), "keys": pa.binary(), "contexts": pa.binary(), "n": pa.binary()})
+    model_schema = pa.schema({"part": pa.int32(), "keys": pa.binary(), "n": pa.binary(), "total": pa.int64(), "taken": pa.binary()})
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = NativeHashes()
-        for batch in sliced(batches, most=16 << 20):
-            *_, (left, keys, at) = ngrams_of(hashed_words(batch, hashes)[0], order, [table.value for table in tables])
-            _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-            at = at[first]
-            cuts = [0, *np.searchsorted(keys[at], edges), len(at)]
-            columns = [left[at], left[at + 1], n.astype(np.uint32)]
-            packed = [pa.array([column[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for column in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), *packed], ["part", "left", "right", "n"])
+        for batch in sliced(batches, most=16 << 20, owner=OWNER):
+            words, _ = hashed_words(batch.column("text").to_pylist())
+            *_, (contexts, keys, at) = ngrams_of(words, words[0], length, [table.value for table in tables])
+            keys, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+            columns = {"keys": keys, "contexts": contexts[at[first]] if length > 1 else keys[:0], "n": n.astype(np.uint32)}
+            yield pa.RecordBatch.from_pylist([{"part": part} | {name: column[cut].tobytes() for name, column in columns.items()} for part, cut in cuts(keys, bits)], dealt_schema)
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [[np.frombuffer(b"".join(batch.column(name).to_pylist()), kind) for name, kind in (("left", np.int64), ("right", np.int64), ("n", np.uint32))] for batch in batches]
+        make_room(OWNER)
+        found = [[unpacked(batch.column(name), kind) for name, kind in (("keys", np.uint64), ("contexts", np.uint64), ("n", np.uint32))] for batch in batches]
         if not found:
             return
-        left, right, n = map(np.concatenate, zip(*found))
-        keys, first, at = np.unique(joined(left, right), return_index=True, return_inverse=True)
-        sums = np.bincount(at, n, len(keys)).astype(np.int64)
-        fit = sums >= least
-        yield pa.RecordBatch.from_arrays([pa.array(column[fit]) for column in (left[first], right[first], keys, sums)], ["left", "right", "ngram", "n"])
-
-    dealt = texts.select("text").mapInArrow(counted, "part int, left binary, right binary, n binary").repartitionById(parts, "part")
-    return dealt.mapInArrow(summed, "left long, right long, ngram long, n long")
+        keys, contexts, n = map(np.concatenate, zip(*found))
+        keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        n = np.bincount(at, n, len(keys)).astype(np.int64)
+        fit = n >= (least if length > 1 else 1)
+        keys, first, n = keys[fit], first[fit], n[fit]
+        rows = [{"part": part, "keys": keys[cut].tobytes(), "n": n[cut].tobytes(), "total": int(n[cut].sum())} for part, cut in cuts(keys, bits)]
+        if length > 1:
+            contexts, at = np.unique(contexts[first], return_inverse=True)
+            taken = np.bincount(at, n - DISCOUNT, len(contexts))
+            rows += [{"part": part, "keys": contexts[cut].tobytes(), "taken": taken[cut].tobytes()} for part, cut in cuts(contexts, bits)]
+        yield pa.RecordBatch.from_pylist(rows, model_schema)
+
+    dealt = texts.select("text").mapInArrow(counted, "part int, keys binary, contexts binary, n binary").repartitionById(1 << bits, "part")
+    return dealt.mapInArrow(summed, "part int, keys binary, n binary, total long, taken binary")
+
+
+def frequent_bits(found: DataFrame, bits: int, table_bits: int, least: int) -> Broadcast:
+    """A table of ``2 ** table_bits`` bits that tells which hashes cannot be among the n-grams that
+    occur ``least`` times. Each part fills its own section, so the driver gets the table once."""
+
+    def sections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
+                keys = np.frombuffer(keys, np.uint64)[np.frombuffer(n, np.int64) >= least]
+                section = np.zeros(1 << (table_bits - bits), bool)
+                section[leading_bits(keys, table_bits) - (part << (table_bits - bits))] = True
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "section": [np.packbits(section, bitorder="little").tobytes()]})
+
+    table = np.zeros(1 << (table_bits - 3), np.uint8)
+    for row in found.where("n is not null").select("part", "keys", "n").mapInArrow(sections, "part int, section binary").toLocalIterator():
+        section = np.frombuffer(row.section, np.uint8)
+        table[row.part * len(section) : (row.part + 1) * len(section)] |= section
+    return found.sparkSession.sparkContext.broadcast(table)
 
 
 class Automaton:
-    """The same model for few n-grams, held in memory and read word by word: states with arcs by
-    word, and a failure arc from each state to a shorter context."""
-
-    def __init__(self, unigrams: list[int], total: int, distinct: int, ngrams: dict[tuple[int, ...], int]):
-        """``unigrams`` has the counts of the frequent words by number; ``total`` and ``distinct``
-        are of all words. An n-gram comes with the n-grams that it contains."""
-        self.size = len(unigrams)
-        self.unigram = [log10((n + 1) / (total + distinct + 1)) for n in unigrams]
-        contexts = {(): 0}
-        for context in sorted({ngram[:-1] for ngram in ngrams}):
-            contexts[context] = len(contexts)
-
-        def state_of(words: tuple[int, ...]) -> int:
-            while words not in contexts:
-                words = words[1:]
-            return contexts[words]
-
-        self.after = [state_of((word,)) for word in range(self.size)]
-        self.fails = [state_of(context[1:]) for context in contexts]
-        self.backoffs = [0.0] * len(contexts)
+    """The states and arcs that a piece of text can reach.
+
+    A state is the row of its context in the known n-grams; the row behind the last one stands for
+    no context, and for words that training has not seen.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, taken: np.ndarray, space: int):
+        """``keys`` are sorted; ``space`` is what add-one unigrams divide by."""
+        self.keys, self.n, self.root = np.append(keys, np.uint64(0)), np.append(n, 0), len(keys)
+        self.left = np.append(1 - taken / n, 1.0)
+        self.space = space
+        self.costs = np.log10(self.left).tolist()
+
+    def rows(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[at] == keys, at, self.root)
+
+    def build(self, words: np.ndarray, end: np.uint64, order: int, tables: list[np.ndarray]) -> None:
+        """Make the arcs for all n-grams of ``words``."""
+        exact = self.rows(words)
+        chance = (self.n[exact] + 1) / self.space
+        # the longest context that ends at each word
+        state = np.where(self.left[exact] < 1, exact, self.root)
+        _, first, self.words = np.unique(words, return_index=True, return_inverse=True)
+        self.unigrams = list(zip(state[first].tolist(), np.log10(chance[first]).tolist()))
         self.arcs: dict[int, tuple[int, float]] = {}
-        chances: dict[tuple[int, ...], float] = {}
-        taken = {context: [0.0, 0.0] for context in contexts}
-        for ngram in sorted(ngrams, key=len):
-            context, shorter = ngram[:-1], ngram[1:]
-            times = ngrams[context] if len(context) > 1 else unigrams[context[0]]
-            chances[ngram] = chance = (ngrams[ngram] - DISCOUNT) / times
-            taken[context][0] += chance
-            taken[context][1] += chances[shorter] if len(shorter) > 1 else 10 ** self.unigram[shorter[0]]
-            self.arcs[contexts[context] * self.size + ngram[-1]] = state_of(ngram), log10(chance)
-        for context, (chance, shorter) in taken.items():
-            self.backoffs[contexts[context]] = log10(max(1 - chance, 1e-12) / max(1 - shorter, 1e-12))
-
-    def score(self, words: list[int]) -> float:
-        """Log10 probability of a text's words and its END, without the unigram part of rare words."""
-        arcs, size, fails, backoffs = self.arcs, self.size, self.fails, self.backoffs
-        state, total = self.after[0], 0.0
-        for word in words:
-            arc = arcs.get(state * size + word) if word >= 0 else None
-            while arc is None and state:
-                total += backoffs[state]
-                state = fails[state]
-                arc = arcs.get(state * size + word) if word >= 0 else None
-            if arc:
-                state, chance = arc
-                total += chance
-            elif word >= 0:
-                total += self.unigram[word]
-                state = self.after[word]
-        return total
-
-
-def learn(texts: DataFrame, counts: DataFrame, total: int, distinct: int, least: int, order: int) -> tuple[DataFrame, list[Broadcast]]:
-    """(hash, n, gain) of all words and of the n-grams in the model, and a bit table of the
-    repeated words and of the n-grams of each length."""
-    shorter = counts.select(F.xxhash64("word").alias("ngram"), "n", ((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("chance"))
-    gains = [shorter.select("ngram", "n", F.lit(0.0).alias("gain"))]
-    tables = [bit_table(shorter.where(F.col("n") >= least).select("ngram"))]
-    for length in range(2, order + 1):
-        found = count_ngrams(texts, total, length, tables, least)
-        found = found.join(shorter.select(F.col("ngram").alias("left"), F.col("n").alias("times")), "left")
-        found = found.join(shorter.select(F.col("ngram").alias("right"), F.col("chance").alias("lower")), "right")
-        found = found.select("left", "ngram", "n", ((F.col("n") - DISCOUNT) / F.col("times")).alias("chance"), "lower").checkpoint()
-        rest = [F.greatest(1 - F.sum(column), F.lit(1e-12)) for column in ("chance", "lower")]
-        backoffs = found.groupBy("left").agg(F.log10(rest[0] / rest[1]).alias("backoff"))
-        gains.append(backoffs.select("left", F.lit(0).cast("long"), "backoff"))
-        gains.append(found.join(backoffs, "left").select("ngram", "n", F.log10(F.col("chance") / F.col("lower")) - F.col("backoff")))
-        tables.append(bit_table(found.select("ngram")))
-        shorter = found.select("ngram", "n", "chance")
-    return reduce(DataFrame.union, gains).groupBy(F.col("ngram").alias("hash")).agg(F.sum("n").alias("n"), F.sum("gain").alias("gain")).checkpoint(), tables
-
-
-def score_texts(
-    texts: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", share: float = 2e-6, order: int = 3, least: int = 2
-) -> DataFrame:
+        self.fails: dict[int, int] = {}
+        for length, (_, keys, at) in enumerate(ngrams_of(words, end, order, tables), 1):
+            if length == 1:
+                self.fails.update(dict.fromkeys(state.tolist(), self.root))
+                continue
+            rows = self.rows(keys[at])
+            ends, rows = at[rows != self.root] + length - 1, rows[rows != self.root]
+            context = exact[ends - 1]
+            chance[ends] = (self.n[rows] - DISCOUNT) / self.n[context] + self.left[context] * chance[ends]
+            more = self.left[rows] < 1
+            self.fails.update(zip(rows[more].tolist(), state[ends[more]].tolist()))
+            state[ends[more]] = rows[more]
+            exact = np.full(len(words), self.root)
+            exact[ends] = rows
+            _, first = np.unique(rows, return_index=True)
+            ends = ends[first]
+            arcs = context[first] * len(self.unigrams) + self.words[ends]
+            self.arcs.update(zip(arcs.tolist(), zip(state[ends].tolist(), np.log10(chance[ends]).tolist())))
+
+    def read(self, state: int, start: int) -> tuple[int, list[float]]:
+        """Go on from ``state`` through the words from ``start``: the last state, and the log10
+        probability of each word."""
+        arcs, fails, costs, root, size, scores = self.arcs, self.fails, self.costs, self.root, len(self.unigrams), []
+        for word in self.words[start:].tolist():
+            score = 0.0
+            arc = arcs.get(state * size + word)
+            while arc is None:
+                if state == root:
+                    arc = self.unigrams[word]
+                else:
+                    score += costs[state]
+                    state = fails[state]
+                    arc = arcs.get(state * size + word)
+            state = arc[0]
+            scores.append(score + arc[1])
+        return state, scores
+
+
+def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 3, least: int = 2, piece_words: int = PIECE_WORDS) -> DataFrame:
     """Scores of all texts under a model of those that are not ``held_out``, one row per input row.
 
     Columns: id, held_out, n_tokens (words and one END), n_known (seen in training), train_tokens,
     base_score (log10 under add-one unigrams) and score (log10 under the backoff model, whose last
     resort are the same unigrams). Null and empty texts consist of END alone. A null ``held_out``
-    counts as false. Without training texts every word is equally unlikely. ``share`` decides only
-    what is held in memory, never a score.
+    counts as false. Repeated rows are scored each. Without training texts every word is equally unlikely.
     """
-    shared_root(texts.sparkSession)
-    rows = texts.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text(text_column).alias("text")
-    )
+    spark = texts.sparkSession
+    shared_root(spark)
+    rows = texts.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text(text_column).alias("text"))
     training = rows.where(~F.col("held_out"))
-    with shuffles_dropped(texts.sparkSession):
-        counts = count_words(training).checkpoint()
-        sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-        gains, tables = learn(training, counts, *sums, least, order)
-    frequent = gains.where(F.col("n") >= share * sums.total).orderBy("hash").toArrow().to_pandas()
-    # a last row that no hash reaches, so that every search ends at a row
-    held = texts.sparkSession.sparkContext.broadcast(
-        (np.append(frequent["hash"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(frequent["gain"].to_numpy(float), 0), np.append(frequent["n"].to_numpy(float), 0))
-    )
-    kind, space = type_of(rows, "id"), sums.total + sums.distinct + 1
-
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, and one for each of its words and n-grams that are not held."""
-        hashes, (keys, gain, times) = NativeHashes(), held.value
-        for batch in sliced(batches):
-            words, sizes = hashed_words(batch, hashes)
-            owner, size = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
-            known, base, score = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
-            others = []
-            lengths = [(words[1:], owner)]
-            lengths += [(ngrams[at], owner[at + length]) for length, (_, ngrams, at) in enumerate(ngrams_of(words, order, [table.value for table in tables]))]
-            for length, (found, of) in enumerate(lengths, 1):
-                at = np.searchsorted(keys, found)
-                hit = keys[at] == found
-                score += np.bincount(of[hit], gain[at[hit]], size)
-                if length == 1:
-                    known += np.bincount(of[hit], minlength=size)
-                    base += np.bincount(of[hit], np.log10((times[at[hit]] + 1) / space), size)
-                found, of = found[~hit], of[~hit]
-                _, first, n = np.unique(joined(of, found), return_index=True, return_counts=True)
-                others.append((of[first], found[first], n, n if length == 1 else np.zeros_like(n)))
-            of, found, n, rare = map(np.concatenate, zip(*others))
-            row, none = batch.column("row").to_numpy(), np.zeros(len(of), np.int64)
-            taken = pa.array(np.arange(size + len(of)), mask=np.arange(size + len(of)) >= size)
-            start = np.zeros(size, np.int64)
-            columns = [(row, row[of]), (row, found), (start, n), (start, rare), (sizes, none), (known, none), (base, none.astype(float)), (base + score, none.astype(float))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(taken), batch.column("held_out").take(taken), *(pa.array(np.concatenate(column)) for column in columns)],
-                ["id", "held_out", "row", "hash", "times", "rare", "n_tokens", "n_known", "base", "score"],
-            )
-
-    parts = rows.mapInArrow(scored, f"id {kind}, held_out boolean, row long, hash long, times long, rare long, n_tokens long, n_known long, base double, score double")
-    seen = F.coalesce(F.col("n"), F.lit(0))
-    own = F.col("rare") * F.log10((seen + 1) / F.lit(float(space)))
-    summed = parts.join(gains.where(F.col("n") < share * sums.total), "hash", "left").groupBy("row").agg(
-        F.max("id").alias(id_column),
-        F.max("held_out").alias("held_out"),
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(seen > 0, F.col("rare")).otherwise(0)).alias("n_known"),
-        F.lit(int(sums.total)).alias("train_tokens"),
-        F.sum(F.col("base") + own).alias("base_score"),
-        F.sum(F.col("score") + own + F.col("times") * F.coalesce(F.col("gain"), F.lit(0.0))).alias("score"),
+    n_bytes = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(1))).first()[0]
+    tasks = spark.sparkContext.defaultParallelism
+    bits = (n_bytes // PART_BYTES + tasks - 1).bit_length()
+    table_bits = max(bits + 3, min(max(n_bytes.bit_length(), 20), 29))
+    model, tables = [], []
+    with shuffles_dropped(spark):
+        for length in range(1, order + 1):
+            model.append(count_ngrams(training, length, bits, tables, least).checkpoint())
+            tables.append(frequent_bits(model[-1], bits, table_bits, least))
+    sums = model[0].agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum(F.octet_length("keys")), F.lit(0)).alias("size")).first()
+    space = sums.total + sums.size // 8 + 1
+    groups = n_bytes // GROUP_BYTES + tasks
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
+
+    def asked(texts: pa.Table) -> pa.Table:
+        make_room(OWNER)
+        words, _ = hashed_words(texts["text"].to_pylist())
+        keys = np.unique(np.concatenate([np.unique(keys[at]) for _, keys, at in ngrams_of(words, words[0], order, [table.value for table in tables])]))
+        found = list(cuts(keys, bits))
+        columns = [pa.array([part for part, _ in found], pa.int32()), texts["group"][:1].combine_chunks().take(pa.array([0] * len(found))), pa.array([keys[cut].tobytes() for _, cut in found], pa.binary())]
+        return pa.Table.from_arrays(columns, ["part", "group", "keys"])
+
+    def answered(asked: pa.Table, model: pa.Table) -> pa.Table:
+        make_room(OWNER)
+        own, contexts = model.filter(model["n"].is_valid()), model.filter(model["taken"].is_valid())
+        keys, n = unpacked(own["keys"], np.uint64), unpacked(own["n"], np.int64)
+        sort = np.argsort(keys)
+        keys, n = keys[sort], n[sort]
+        taken = np.bincount(np.searchsorted(keys, unpacked(contexts["keys"], np.uint64)), unpacked(contexts["taken"], float), len(keys))
+        answers = []
+        for group, wanted in zip(asked["group"].to_pylist(), asked["keys"]):
+            at = np.searchsorted(keys, wanted := np.frombuffer(wanted.as_buffer(), np.uint64))
+            at = at[np.append(keys, np.uint64(0))[at] == wanted]
+            answers.append((group, keys[at].tobytes(), n[at].tobytes(), taken[at].tobytes()))
+        return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*answers) if answers else [[]] * 4, (pa.int64(), *[pa.binary()] * 3))], ["group", "keys", "n", "taken"])
+
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        make_room(OWNER)
+        words, sizes = hashed_words(texts["text"].to_pylist())
+        keys, n, taken = (unpacked(answers[name], kind) for name, kind in (("keys", np.uint64), ("n", np.int64), ("taken", float)))
+        sort = np.argsort(keys)
+        automaton = Automaton(keys[sort], n[sort], taken[sort], space)
+        known = automaton.n[automaton.rows(words[1:])]
+        state, scores = int(automaton.rows(words[:1])[0]), []
+        for start in range(1, len(words), piece_words):
+            before = min(start, order - 1)
+            automaton.build(words[start - before : start + piece_words], words[0], order, [table.value for table in tables])
+            state, found = automaton.read(state, before)
+            scores.append(np.array(found))
+        starts = np.cumsum(sizes) - sizes
+        columns = [sizes, np.add.reduceat((known > 0).astype(np.int64), starts), np.add.reduceat(np.log10((known + 1) / space), starts), np.add.reduceat(np.concatenate(scores), starts)]
+        return pa.Table.from_arrays([texts["id"], texts["held_out"], *map(pa.array, columns)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    questions = rows.select("group", "text").groupBy("group").applyInArrow(asked, "part int, group long, keys binary")
+    answers = questions.groupBy("part").cogroup(reduce(DataFrame.union, model).groupBy("part")).applyInArrow(answered, "group long, keys binary, n binary, taken binary")
+    result = rows.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
+        scored, f"id {type_of(rows, 'id')}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
-    return summed.drop("row")
+    return result.select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(int(sums.total)).alias("train_tokens"), "base_score", "score")

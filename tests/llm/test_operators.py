@@ -118,7 +118,7 @@ def test_vector_links_equal_all_pairs(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(400, 406))
 
 
-def test_backoff_model_is_a_distribution_and_keeps_exact_unigrams(texts):
+def test_language_model_keeps_exact_unigrams(texts):
     got = by_id(lm.score_texts(texts, F.col("doc_id") % 7 == 2))
     counts = Counter(word for i, text in enumerate(TEXTS) if i % 7 != 2 for word in [*(text or "").encode().lower().split(), b""])
     total = sum(counts.values())
@@ -127,40 +127,40 @@ def test_backoff_model_is_a_distribution_and_keeps_exact_unigrams(texts):
         base = sum(np.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in words)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(counts[word] > 0 for word in words), total)
         assert got[i].base_score == pytest.approx(base)
-    model = lm.Automaton([4, 6, 5], 15, 3, {(0, 1): 3, (1, 2): 4, (2, 1): 2, (1, 2, 1): 2})
-    for state in range(len(model.fails)):
-        # every known word by its best arc, and what is left for an unknown one
-        chances = []
-        for word in range(3):
-            at, cost = state, 0.0
-            while at and at * 3 + word not in model.arcs:
-                cost, at = cost + model.backoffs[at], model.fails[at]
-            chances.append(10 ** (cost + (model.arcs[at * 3 + word][1] if at else model.unigram[word])))
-        at, cost = state, 0.0
-        while at:
-            cost, at = cost + model.backoffs[at], model.fails[at]
-        assert sum(chances) + 10**cost * (1 - sum(10**value for value in model.unigram)) == pytest.approx(1)
-
-
-def test_every_repeated_ngram_counts_at_any_corpus_size(spark):
+
+
+def interpolated(counts: Counter, total: int, distinct: int, context: tuple, word: bytes) -> float:
+    """The chance of a word behind a context, from the counts of all n-grams of one to three words."""
+    if not context:
+        return (counts[(word,)] + 1) / (total + distinct + 1)
+    shorter = interpolated(counts, total, distinct, context[1:], word)
+    followers = [n for ngram, n in counts.items() if len(ngram) == len(context) + 1 and ngram[:-1] == context and n > 1]
+    if not followers:
+        return shorter
+    n = counts[(*context, word)]
+    return ((n - 0.75 if n > 1 else 0) + (counts[context] - sum(followers) + 0.75 * len(followers)) * shorter) / counts[context]
+
+
+def test_language_model_equals_plain_interpolation_at_any_corpus_size(spark):
     # Made-up texts: a rare phrase that occurs twice beside a growing number of other words.
-    rows = [(i, prose(i, 60)) for i in range(40)] + [(40, "quartz lanterns hum"), (41, "quartz lanterns hum"), (42, "quartz lanterns hum the unseen"), (43, None)]
-    plain = [[*(text or "").encode().lower().split()] for _, text in rows]
-    training = plain[:42] + plain[43:]
-    counts = Counter(word for words in training for word in [*words, b""])
-    numbers = {word: i for i, word in enumerate(sorted(counts))}
-    ngrams = Counter()
-    for words in training:
-        ids = [0, *(numbers[word] for word in words), 0]
-        ngrams.update(tuple(ids[i : i + n]) for n in (2, 3) for i in range(len(ids) - n + 1))
-    model = lm.Automaton([counts[word] for word in numbers], counts.total(), len(counts), {ngram: n for ngram, n in ngrams.items() if n > 1})
-    unseen = np.log10(1 / (counts.total() + len(counts) + 1))
+    rows = [(i, prose(i, 60)) for i in range(40)] + [(40, "quartz lanterns hum"), (41, "quartz lanterns hum"), (42, "quartz lanterns hum the unseen"), (43, None), (43, None)]
+    plain = [[b"", *(text or "").encode().lower().split(), b""] for _, text in rows]
+    counts = Counter()
+    for words in plain[:42] + plain[43:]:
+        counts.update((word,) for word in words[1:])
+        counts.update(tuple(words[i : i + n]) for n in (2, 3) for i in range(len(words) - n + 1))
+    vocabulary = [ngram[0] for ngram in counts if len(ngram) == 1]
+    size = sum(counts[(word,)] for word in vocabulary), len(vocabulary)
+    for context in [(), (b"",), (b"quartz", b"lanterns"), (b"the",)]:
+        assert sum(interpolated(counts, *size, context, word) for word in [*vocabulary, b"unseen"]) == pytest.approx(1)
     frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    for share in (2e-6, 0.01, 1.0):
-        got = by_id(lm.score_texts(frame, F.col("doc_id") == 42, share=share))
-        for i, words in enumerate(plain):
-            ids = [*(numbers.get(word, -1) for word in words), 0]
-            assert got[i].score == pytest.approx(model.score(ids) + unseen * ids.count(-1))
+    for piece in (7, 500_000):
+        got = by_id(lm.score_texts(frame, F.col("doc_id") == 42, piece_words=piece))
+        for i in [0, 17, 39, 40, 41, 42, 43]:
+            words = plain[i]
+            want = sum(np.log10(interpolated(counts, *size, tuple(words[max(0, at - 2) : at]), words[at])) for at in range(1, len(words)))
+            assert got[i].score == pytest.approx(want)
+        assert len(got) == 44
 
 
 def test_longest_url_rule_decides(spark):
