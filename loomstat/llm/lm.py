@@ -15,6 +15,7 @@ Hashes and counts travel as packed arrays, one row for each part and group.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -160,69 +161,65 @@ def frequent_bits(found: DataFrame, bits: int, table_bits: int, least: int) -> B
     return found.sparkSession.sparkContext.broadcast(table)
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Values of eight bytes, first bytes first, so that small ones compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def of_planes(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 class Automaton:
-    """The states and arcs that a piece of text can reach.
+    """The states and arcs that some texts can reach.
 
-    A state is the row of its context in the known n-grams; the row behind the last one stands for
-    no context, and for words that training has not seen.
+    A state is the row of its context in ``n`` and ``taken``. The row behind the last one stands
+    for no context; every word has an arc from there.
     """
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray, taken: np.ndarray, space: int):
-        """``keys`` are sorted; ``space`` is what add-one unigrams divide by."""
-        self.keys, self.n, self.root = np.append(keys, np.uint64(0)), np.append(n, 0), len(keys)
-        self.left = np.append(1 - taken / n, 1.0)
-        self.space = space
-        self.costs = np.log10(self.left).tolist()
-
-    def rows(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.keys[:-1], keys)
-        return np.where(self.keys[at] == keys, at, self.root)
-
-    def build(self, words: np.ndarray, end: np.uint64, order: int, tables: list[np.ndarray]) -> None:
-        """Make the arcs for all n-grams of ``words``."""
-        exact = self.rows(words)
-        chance = (self.n[exact] + 1) / self.space
-        # the longest context that ends at each word
-        state = np.where(self.left[exact] < 1, exact, self.root)
-        _, first, self.words = np.unique(words, return_index=True, return_inverse=True)
-        self.unigrams = list(zip(state[first].tolist(), np.log10(chance[first]).tolist()))
-        self.arcs: dict[int, tuple[int, float]] = {}
-        self.fails: dict[int, int] = {}
-        for length, (_, keys, at) in enumerate(ngrams_of(words, end, order, tables), 1):
-            if length == 1:
-                self.fails.update(dict.fromkeys(state.tolist(), self.root))
-                continue
-            rows = self.rows(keys[at])
-            ends, rows = at[rows != self.root] + length - 1, rows[rows != self.root]
-            context = exact[ends - 1]
-            chance[ends] = (self.n[rows] - DISCOUNT) / self.n[context] + self.left[context] * chance[ends]
-            more = self.left[rows] < 1
-            self.fails.update(zip(rows[more].tolist(), state[ends[more]].tolist()))
-            state[ends[more]] = rows[more]
-            exact = np.full(len(words), self.root)
-            exact[ends] = rows
-            _, first = np.unique(rows, return_index=True)
-            ends = ends[first]
-            arcs = context[first] * len(self.unigrams) + self.words[ends]
-            self.arcs.update(zip(arcs.tolist(), zip(state[ends].tolist(), np.log10(chance[ends]).tolist())))
-
-    def read(self, state: int, start: int) -> tuple[int, list[float]]:
-        """Go on from ``state`` through the words from ``start``: the last state, and the log10
-        probability of each word."""
-        arcs, fails, costs, root, size, scores = self.arcs, self.fails, self.costs, self.root, len(self.unigrams), []
-        for word in self.words[start:].tolist():
+    def __init__(self, rows: list[np.ndarray], n: np.ndarray, taken: np.ndarray, space: int):
+        """``rows`` has the row of the n-gram of each length that ends at each word, -1 for none.
+        ``space`` is what add-one unigrams divide by."""
+        self.words, self.root = rows[0], len(n)
+        left = np.append(1 - taken / np.maximum(n, 1), 1.0)
+        self.costs = array("d", np.log10(left).tobytes())
+        chance = (n[self.words] + 1) / space
+        # the longest context that ends at each word, and the next shorter one
+        state = np.where(left[self.words] < 1, self.words, self.root)
+        arcs = [(np.arange(len(self.words)), np.full(len(self.words), self.root), state.copy(), np.log10(chance))]
+        fails = np.full(self.root + 1, self.root)
+        for shorter, longer in zip(rows, rows[1:]):
+            ends = np.flatnonzero(longer >= 0)
+            ends = ends[n[longer[ends]] > 0]
+            found, context = longer[ends], shorter[ends - 1]
+            chance[ends] = (n[found] - DISCOUNT) / n[context] + left[context] * chance[ends]
+            more = left[found] < 1
+            fails[found[more]] = state[ends[more]]
+            state[ends[more]] = found[more]
+            arcs.append((ends, context, state[ends], np.log10(chance[ends])))
+        self.arcs, self.fails, self.state = arcs, array("q", fails.tobytes()), int(state[0])
+
+    def read(self, start: int, stop: int) -> list[float]:
+        """Go on from the last state through the words from ``start`` to ``stop``: the log10
+        probability of each."""
+        size, fails, costs = self.root + 1, self.fails, self.costs
+        arcs: dict[int, tuple[int, float]] = {}
+        for ends, context, state, chance in self.arcs:
+            piece = slice(*np.searchsorted(ends, [start, stop]))
+            keys, first = np.unique(context[piece] * size + self.words[ends[piece]], return_index=True)
+            arcs.update(zip(keys.tolist(), zip(state[piece][first].tolist(), chance[piece][first].tolist())))
+        state, scores = self.state, []
+        for word in self.words[start:stop].tolist():
             score = 0.0
             arc = arcs.get(state * size + word)
             while arc is None:
-                if state == root:
-                    arc = self.unigrams[word]
-                else:
-                    score += costs[state]
-                    state = fails[state]
-                    arc = arcs.get(state * size + word)
-            state = arc[0]
-            scores.append(score + arc[1])
-        return state, scores
+                score += costs[state]
+                state = fails[state]
+                arc = arcs.get(state * size + word)
+            state, chance = arc
+            scores.append(score + chance)
+        self.state = state
+        return scores
 
 
 def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 3, least: int = 2, piece_words: int = PIECE_WORDS) -> DataFrame:
@@ -240,7 +237,7 @@ def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", t
     n_bytes = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(1))).first()[0]
     tasks = spark.sparkContext.defaultParallelism
     bits = (n_bytes // PART_BYTES + tasks - 1).bit_length()
-    table_bits = max(bits + 3, min(max(n_bytes.bit_length(), 20), 29))
+    table_bits = max(bits + 3, min(max(n_bytes.bit_length() - 3, 20), 29))
     model, tables = [], []
     with shuffles_dropped(spark):
         for length in range(1, order + 1):
@@ -251,47 +248,56 @@ def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", t
     groups = n_bytes // GROUP_BYTES + tasks
     rows = rows.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
 
+    def ngrams_asked(texts: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Sizes of a group's texts, and the n-grams of each length with the places of their last words."""
+        words, sizes = hashed_words(texts["text"].to_pylist())
+        found = ngrams_of(words, words[0], order, [table.value for table in tables])
+        return sizes, [(words, np.arange(len(words))) if length == 1 else (keys[at], at + length - 1) for length, (_, keys, at) in enumerate(found, 1)]
+
     def asked(texts: pa.Table) -> pa.Table:
         make_room(OWNER)
-        words, _ = hashed_words(texts["text"].to_pylist())
-        keys = np.unique(np.concatenate([np.unique(keys[at]) for _, keys, at in ngrams_of(words, words[0], order, [table.value for table in tables])]))
+        keys = np.unique(np.concatenate([keys for keys, _ in ngrams_asked(texts)[1]]))
         found = list(cuts(keys, bits))
-        columns = [pa.array([part for part, _ in found], pa.int32()), texts["group"][:1].combine_chunks().take(pa.array([0] * len(found))), pa.array([keys[cut].tobytes() for _, cut in found], pa.binary())]
+        columns = [pa.array([part for part, _ in found], pa.int32()), pa.array([texts["group"][0].as_py()] * len(found), pa.int64()), pa.array([keys[cut].tobytes() for _, cut in found], pa.binary())]
         return pa.Table.from_arrays(columns, ["part", "group", "keys"])
 
-    def answered(asked: pa.Table, model: pa.Table) -> pa.Table:
+    def answered(part: tuple[pa.Scalar, ...], asked: pa.Table, model: pa.Table) -> pa.Table:
+        """Counts in the order of the keys asked for, 0 for those that the model has not."""
         make_room(OWNER)
         own, contexts = model.filter(model["n"].is_valid()), model.filter(model["taken"].is_valid())
         keys, n = unpacked(own["keys"], np.uint64), unpacked(own["n"], np.int64)
         sort = np.argsort(keys)
-        keys, n = keys[sort], n[sort]
-        taken = np.bincount(np.searchsorted(keys, unpacked(contexts["keys"], np.uint64)), unpacked(contexts["taken"], float), len(keys))
+        keys, n = keys[sort], np.append(n[sort], 0)
+        taken = np.bincount(np.searchsorted(keys, unpacked(contexts["keys"], np.uint64)), unpacked(contexts["taken"], float), len(n)).astype(float)
         answers = []
-        for group, wanted in zip(asked["group"].to_pylist(), asked["keys"]):
-            at = np.searchsorted(keys, wanted := np.frombuffer(wanted.as_buffer(), np.uint64))
-            at = at[np.append(keys, np.uint64(0))[at] == wanted]
-            answers.append((group, keys[at].tobytes(), n[at].tobytes(), taken[at].tobytes()))
-        return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*answers) if answers else [[]] * 4, (pa.int64(), *[pa.binary()] * 3))], ["group", "keys", "n", "taken"])
+        for wanted in asked["keys"]:
+            wanted = np.frombuffer(wanted.as_buffer(), np.uint64)
+            at = np.searchsorted(keys, wanted)
+            at[np.append(keys, np.uint64(0))[at] != wanted] = len(keys)
+            answers.append((planes(n[at]), planes(taken[at])))
+        columns = [pa.array([row[i] for row in answers], pa.binary()) for i in range(2)]
+        return pa.Table.from_arrays([asked["group"], pa.array([part[0].as_py()] * len(answers), pa.int32()), *columns], ["group", "part", "n", "taken"])
 
     def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
         make_room(OWNER)
-        words, sizes = hashed_words(texts["text"].to_pylist())
-        keys, n, taken = (unpacked(answers[name], kind) for name, kind in (("keys", np.uint64), ("n", np.int64), ("taken", float)))
-        sort = np.argsort(keys)
-        automaton = Automaton(keys[sort], n[sort], taken[sort], space)
-        known = automaton.n[automaton.rows(words[1:])]
-        state, scores = int(automaton.rows(words[:1])[0]), []
-        for start in range(1, len(words), piece_words):
-            before = min(start, order - 1)
-            automaton.build(words[start - before : start + piece_words], words[0], order, [table.value for table in tables])
-            state, found = automaton.read(state, before)
-            scores.append(np.array(found))
+        sizes, found = ngrams_asked(texts)
+        keys, rows = np.unique(np.concatenate([keys for keys, _ in found]), return_inverse=True)
+        n, taken, places = np.zeros(len(keys), np.int64), np.zeros(len(keys)), dict(cuts(keys, bits))
+        for part, *packed in zip(*(answers[name].to_pylist() for name in ("part", "n", "taken"))):
+            n[places[part]], taken[places[part]] = of_planes(packed[0], np.int64), of_planes(packed[1], float)
+        levels = []
+        for _, ends in found:
+            levels.append(np.full(len(found[0][1]), -1))
+            levels[-1][ends], rows = rows[: len(ends)], rows[len(ends) :]
+        automaton = Automaton(levels, n, taken, space)
+        scores = np.concatenate([automaton.read(start, start + piece_words) for start in range(1, len(levels[0]), piece_words)])
+        known = n[levels[0][1:]]
         starts = np.cumsum(sizes) - sizes
-        columns = [sizes, np.add.reduceat((known > 0).astype(np.int64), starts), np.add.reduceat(np.log10((known + 1) / space), starts), np.add.reduceat(np.concatenate(scores), starts)]
+        columns = [sizes, *(np.add.reduceat(column, starts) for column in ((known > 0).astype(np.int64), np.log10((known + 1) / space), scores))]
         return pa.Table.from_arrays([texts["id"], texts["held_out"], *map(pa.array, columns)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    questions = rows.select("group", "text").groupBy("group").applyInArrow(asked, "part int, group long, keys binary")
-    answers = questions.groupBy("part").cogroup(reduce(DataFrame.union, model).groupBy("part")).applyInArrow(answered, "group long, keys binary, n binary, taken binary")
+    questions = rows.groupBy("group").applyInArrow(asked, "part int, group long, keys binary")
+    answers = questions.groupBy("part").cogroup(reduce(DataFrame.union, model).groupBy("part")).applyInArrow(answered, "group long, part int, n binary, taken binary")
     result = rows.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
         scored, f"id {type_of(rows, 'id')}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
