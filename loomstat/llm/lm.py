@@ -16,7 +16,7 @@ Hashes and counts travel as packed arrays, one row for each part and group.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstat.llm.batches import WordHashes, keep_in_worker, lowered_words, make_room, sliced, type_of, whole_text
-from loomstat.session import shared_root
+from loomstat.session import fresh_folder
 
 #: The token behind the last word of a text. It is also what stands before the first word.
 END = b""
@@ -99,8 +99,30 @@ def cuts(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
         yield int(parts[start]), slice(start, stop)
 
 
-def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.drop_null().to_pylist()), kind)
+def planes(values: np.ndarray) -> bytes:
+    """Values of eight bytes, first bytes first, so that small ones compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def of_planes(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as the differences between them, which are smaller."""
+    return planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def of_steps(packed: bytes) -> np.ndarray:
+    return np.cumsum(of_planes(packed, np.uint64), dtype=np.uint64)
+
+
+def all_of(column: pa.ChunkedArray, unpack: Callable[[bytes], np.ndarray], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *map(unpack, column.to_pylist())])
+
+
+def unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def count_ngrams(texts: DataFrame, length: int, bits: int, tables: list[Broadcast], least: int) -> DataFrame:
@@ -131,11 +153,11 @@ def count_ngrams(texts: DataFrame, length: int, bits: int, tables: list[Broadcas
         n = np.bincount(at, n, len(keys)).astype(np.int64)
         fit = n >= (least if length > 1 else 1)
         keys, first, n = keys[fit], first[fit], n[fit]
-        rows = [{"part": part, "keys": keys[cut].tobytes(), "n": n[cut].tobytes(), "total": int(n[cut].sum())} for part, cut in cuts(keys, bits)]
+        rows = [{"part": part, "keys": steps(keys[cut]), "n": planes(n[cut]), "total": int(n[cut].sum())} for part, cut in cuts(keys, bits)]
         if length > 1:
             contexts, at = np.unique(contexts[first], return_inverse=True)
             taken = np.bincount(at, n - DISCOUNT, len(contexts))
-            rows += [{"part": part, "keys": contexts[cut].tobytes(), "taken": taken[cut].tobytes()} for part, cut in cuts(contexts, bits)]
+            rows += [{"part": part, "keys": steps(contexts[cut]), "taken": planes(taken[cut])} for part, cut in cuts(contexts, bits)]
         yield pa.RecordBatch.from_pylist(rows, model_schema)
 
     dealt = texts.select("text").mapInArrow(counted, "part int, keys binary, contexts binary, n binary").repartitionById(1 << bits, "part")
@@ -149,7 +171,7 @@ def frequent_bits(found: DataFrame, bits: int, table_bits: int, least: int) -> B
     def sections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, keys, n in zip(*(column.to_pylist() for column in batch.columns)):
-                keys = np.frombuffer(keys, np.uint64)[np.frombuffer(n, np.int64) >= least]
+                keys = of_steps(keys)[of_planes(n, np.int64) >= least]
                 section = np.zeros(1 << (table_bits - bits), bool)
                 section[leading_bits(keys, table_bits) - (part << (table_bits - bits))] = True
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "section": [np.packbits(section, bitorder="little").tobytes()]})
@@ -161,15 +183,6 @@ def frequent_bits(found: DataFrame, bits: int, table_bits: int, least: int) -> B
     return found.sparkSession.sparkContext.broadcast(table)
 
 
-def planes(values: np.ndarray) -> bytes:
-    """Values of eight bytes, first bytes first, so that small ones compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def of_planes(packed: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
 class Automaton:
     """The states and arcs that some texts can reach.
 
@@ -231,7 +244,7 @@ def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", t
     counts as false. Repeated rows are scored each. Without training texts every word is equally unlikely.
     """
     spark = texts.sparkSession
-    shared_root(spark)
+    folder = fresh_folder(spark, "language-model")
     rows = texts.select(F.col(id_column).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text(text_column).alias("text"))
     training = rows.where(~F.col("held_out"))
     n_bytes = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(1))).first()[0]
@@ -241,7 +254,9 @@ def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", t
     model, tables = [], []
     with shuffles_dropped(spark):
         for length in range(1, order + 1):
-            model.append(count_ngrams(training, length, bits, tables, least).checkpoint())
+            counts = count_ngrams(training, length, bits, tables, least)
+            counts.write.option("compression", "zstd").parquet(f"{folder}/{length}")
+            model.append(spark.read.schema(counts.schema).parquet(f"{folder}/{length}"))
             tables.append(frequent_bits(model[-1], bits, table_bits, least))
     sums = model[0].agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum(F.octet_length("keys")), F.lit(0)).alias("size")).first()
     space = sums.total + sums.size // 8 + 1
@@ -258,20 +273,20 @@ def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", t
         make_room(OWNER)
         keys = np.unique(np.concatenate([keys for keys, _ in ngrams_asked(texts)[1]]))
         found = list(cuts(keys, bits))
-        columns = [pa.array([part for part, _ in found], pa.int32()), pa.array([texts["group"][0].as_py()] * len(found), pa.int64()), pa.array([keys[cut].tobytes() for _, cut in found], pa.binary())]
+        columns = [pa.array([part for part, _ in found], pa.int32()), pa.array([texts["group"][0].as_py()] * len(found), pa.int64()), pa.array([steps(keys[cut]) for _, cut in found], pa.binary())]
         return pa.Table.from_arrays(columns, ["part", "group", "keys"])
 
     def answered(part: tuple[pa.Scalar, ...], asked: pa.Table, model: pa.Table) -> pa.Table:
         """Counts in the order of the keys asked for, 0 for those that the model has not."""
         make_room(OWNER)
         own, contexts = model.filter(model["n"].is_valid()), model.filter(model["taken"].is_valid())
-        keys, n = unpacked(own["keys"], np.uint64), unpacked(own["n"], np.int64)
+        keys, n = all_of(own["keys"], of_steps, np.uint64), all_of(own["n"], lambda packed: of_planes(packed, np.int64), np.int64)
         sort = np.argsort(keys)
         keys, n = keys[sort], np.append(n[sort], 0)
-        taken = np.bincount(np.searchsorted(keys, unpacked(contexts["keys"], np.uint64)), unpacked(contexts["taken"], float), len(n)).astype(float)
+        shares = all_of(contexts["taken"], lambda packed: of_planes(packed, float), float)
+        taken = np.bincount(np.searchsorted(keys, all_of(contexts["keys"], of_steps, np.uint64)), shares, len(n)).astype(float)
         answers = []
-        for wanted in asked["keys"]:
-            wanted = np.frombuffer(wanted.as_buffer(), np.uint64)
+        for wanted in map(of_steps, asked["keys"].to_pylist()):
             at = np.searchsorted(keys, wanted)
             at[np.append(keys, np.uint64(0))[at] != wanted] = len(keys)
             answers.append((planes(n[at]), planes(taken[at])))
