@@ -20,6 +20,7 @@ from loomstat.operators import pairs as P
 from loomstat.operators import prefixes as X
 from loomstat.operators import sketches as K
 from loomstat.operators import stripes as S
+from loomstat.operators.centrality import walker_shares
 from loomstat.session import fresh_folder
 from loomstat.sources.wiki import corpus_files, line_rows, read_wiki_files, utf8_bytes
 from loomstat.sources.wiki import ingest_wiki_files as land_documents
@@ -217,6 +218,11 @@ def word_associations(spark: SparkSession, folder: str) -> DataFrame:
     return pair_associations(whole_word_pairs(corpus_files(spark, folder, ("file_id", "text"))))
 
 
+def word_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each whole word is in the network of words that follow one another: its hubs score highest."""
+    return walker_shares(whole_word_pairs(corpus_files(spark, folder, ("file_id", "text"))))
+
+
 def long_word_number_count(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of 5-25 letter words and 2-12 digit numbers after sentence punctuation is blanked."""
     return word_counts(corpus_files(spark, folder, ("file_id", "text")), "word_or_number")

@@ -68,6 +68,15 @@ EXPLAIN_RUN_TIMES = (
     "coalesce(b.n, 0)::BIGINT AS other_runs, coalesce(b.t, 0)::DOUBLE AS busy_seconds, coalesce(m.n, 0)::BIGINT AS missing_files "
     "FROM r JOIN e USING (job, engine, shard_index) LEFT JOIN b USING (run_id) LEFT JOIN m USING (run_id)"
 )
+STALLED_CAMPAIGNS = (
+    "WITH c AS (SELECT campaign_id, min(started_at) AS complete FROM job_runs "
+    "WHERE exit_code = 0 AND wall_seconds IS NOT NULL AND NOT isnan(wall_seconds) AND shard_index = 10 GROUP BY campaign_id), "
+    "s AS (SELECT campaign_id, started_at, arg_max({'run_id': run_id, 'job': job, 'engine': engine, 'shard_index': shard_index}, run_id) AS run "
+    "FROM job_runs GROUP BY campaign_id, started_at), "
+    "n AS (SELECT *, lead(started_at) OVER (PARTITION BY campaign_id ORDER BY started_at) AS next FROM s) "
+    "SELECT n.campaign_id, started_at AS stalled_after, run.run_id, run.job, run.engine, run.shard_index FROM n LEFT JOIN c USING (campaign_id) "
+    "WHERE (next IS NULL OR next > started_at + INTERVAL 30 MINUTE) AND (complete IS NULL OR complete > started_at)"
+)
 
 QUERIES = {
     "runtime_scaling_table": RUNTIME_SCALING_TABLE,
@@ -79,4 +88,5 @@ QUERIES = {
     "concurrent_runs": CONCURRENT_RUNS,
     "corpus_at_run_start": CORPUS_AT_RUN_START,
     "explain_run_times": EXPLAIN_RUN_TIMES,
+    "stalled_campaigns": STALLED_CAMPAIGNS,
 }
