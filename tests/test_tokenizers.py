@@ -107,3 +107,9 @@ def test_unicode_line_ends_belong_to_the_token(spark):
     rows = spark.createDataFrame([("12", "hello"), ("12", "hello "), ("12\u0085", "hello")], "a string, b string")
     got = rows.select(is_number_word(F.col("a"), F.col("b")), F.col("b").rlike(WORD_OR_NUMBER)).collect()
     assert [tuple(row) for row in got] == [(True, True), (False, False), (False, True)]
+
+
+def test_pairs_cut_their_text_into_tokens_once(spark):
+    pairs = spark.createDataFrame([("a b c",), (None,), ("a",)], "text string").select(F.inline(tx.adjacent_pairs(F.split("text", " "))))
+    assert [tuple(row) for row in pairs.collect()] == [("a", "b"), ("b", "c")]
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
