@@ -7,10 +7,11 @@ from itertools import pairwise, permutations
 import pytest
 from conftest import files_df
 
+from loomstat.plans import large_files
 from loomstat.plans.corrections import apply_changes, current_counts
 from loomstat.plans.large_files import pairs_of_pieces
 from loomstat.session import fresh_folder
-from loomstat.sources.pieces import PieceReader, write_text_files
+from loomstat.sources.pieces import PieceReader, text_pieces, write_text_files
 from loomstat.sources.wiki import distinct_files, read_wiki_files, without_repeats
 
 #: Capitals whose lower case holds a plain letter, and characters of two to four bytes.
@@ -41,6 +42,15 @@ def test_pairs_of_pieces_bridge_files_and_stay_in_their_shard(spark, piece):
     assert {(row.w1, row.w2): row.n for row in pairs_of_pieces(spark, path, piece).collect()} == want
 
 
+def test_a_task_passes_pairs_on_before_the_end_of_its_batch(spark, monkeypatch):
+    monkeypatch.setattr(large_files, "PAIRS_HELD", 3)
+    path = fresh_folder(spark, "texts")
+    write_text_files(files_df(spark, [(i, "AA", f"c/{i}", "one two three four five") for i in range(6)]), path)
+    pieces = text_pieces(spark, path, 100).coalesce(1)
+    found = large_files.piece_summaries(pieces, 100).where("n is not null").collect()
+    assert len(found) == 6 * 4 and {row.n for row in found} == {1}
+
+
 CHANGES = [[(1, 1, "a b b"), (2, 1, None)], [(1, 2, None), (3, 5, "c a")], [(2, 3, "b"), (1, 3, "z a")]]
 
 
