@@ -77,6 +77,7 @@ def test_pair_scopes(spark):
     per_file = {(r["w1"], r["w2"]): r["n"] for r in Q.whole_word_pairs(docs).collect()}
     assert per_file == {("the", "cat"): 2, ("cat", "cats"): 1, ("cats", "ran"): 1}
     per_shard = {(r["w1"], r["w2"]): r["n"] for r in Q.summed(Q.shard_pairs(docs, "letter_run"), ("w1", "w2")).collect()}
+    assert {(r["w1"], r["w2"]): r["n"] for r in Q.shard_pairs(docs, "letter_run", by=("w1", "w2")).collect()} == per_shard
     assert per_shard == {**per_file, ("ran", "the"): 1}
 
 
