@@ -59,3 +59,11 @@ def test_scaling_fit(spark):
     assert (got["line"].runs, got["line"].base_seconds, got["line"].seconds_per_shard, got["line"].r2) == (3, *[pytest.approx(x) for x in (10.0, 2.0, 1.0)])
     assert (got["flat"].base_seconds, got["flat"].seconds_per_shard, got["flat"].r2) == (pytest.approx(5.0), pytest.approx(0.0), None)
     assert (got["point"].runs, got["point"].base_seconds, got["point"].r2) == (2, None, None)
+
+
+def test_adjacent_tokens_are_counted_once_for_both_sides(spark):
+    files = files_df(spark, [(1, "AA", "p", "b a b\nc c c\n\nx\nx"), (2, "AA", "q", "a b")])
+    assert {tuple(row) for row in S.adjacent_counts(files).collect()} == {("a", "b", 3), ("c", "c", 2), ("", None, 1), ("x", None, 2)}
+    got = {tuple(row) for row in S.neighbour_counts(files, keep_lone=True).collect()}
+    assert got == {("a", "b", 3), ("b", "a", 3), ("c", "c", 4), ("", None, 0), ("x", None, 0)}
+    assert {tuple(row) for row in S.neighbour_counts(files).collect()} == {row for row in got if row[1]}
