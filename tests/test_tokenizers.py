@@ -114,3 +114,17 @@ def test_pairs_cut_their_text_into_tokens_once(spark):
     pairs = spark.createDataFrame([("a b c",), (None,), ("a",)], "text string").select(F.inline(tx.adjacent_pairs(F.split("text", " "))))
     assert [tuple(row) for row in pairs.collect()] == [("a", "b"), ("b", "c")]
     assert pairs._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_modes_agree_with_their_sql_functions(spark):
+    from loomstat.functions.sql_tokens import TOKENS
+
+    # Made-up texts with every kind of break, blanks at line ends, long runs and letters outside a-z.
+    texts = [
+        "", " ", "\n", "\r\n", "\r", "\n\n", "a\r", "a\n\r", "a b  \n   \n c", "a \r\n b\rc\n", "  x", "x.\t.", "...", ". a", "Hello!world?12,3456.ab",
+        "abcdefghijklmnopqrstuvwxyz abcde12 12abcde 1234567890123 12 caf\u00e9s snake_case don't \U0001d400word word\U0001d400", "ab\x0bcdefg\x0chijkl\u00a0mnopq", "\u212aelvin \u0130stanbul",
+    ]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    for mode, sql in TOKENS.items():
+        for row in rows.select("text", tx.file_tokens(F.col("text"), mode).alias("got"), F.expr(sql).alias("expected")).collect():
+            assert row.got == row.expected, (mode, row.text)
