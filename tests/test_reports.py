@@ -67,3 +67,14 @@ def test_adjacent_tokens_are_counted_once_for_both_sides(spark):
     got = {tuple(row) for row in S.neighbour_counts(files, keep_lone=True).collect()}
     assert got == {("a", "b", 3), ("b", "a", 3), ("c", "c", 4), ("", None, 0), ("x", None, 0)}
     assert {tuple(row) for row in S.neighbour_counts(files).collect()} == {row for row in got if row[1]}
+
+
+def shuffles(df):
+    """How often the plan of ``df``, not run yet, moves rows by their keys."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_joined_pairs_need_one_shuffle(spark):
+    counts = Q.joined_raw_pairs(files_df(spark, [(1, "AA", "p", "a:b c a b:c")]))
+    assert shuffles(counts) == 1
+    assert {tuple(row) for row in counts.collect()} == {("a:b:c", 2), ("c:a", 1)}
