@@ -78,3 +78,8 @@ def test_joined_pairs_need_one_shuffle(spark):
     counts = Q.joined_raw_pairs(files_df(spark, [(1, "AA", "p", "a:b c a b:c")]))
     assert shuffles(counts) == 1
     assert {tuple(row) for row in counts.collect()} == {("a:b:c", 2), ("c:a", 1)}
+
+
+def test_word_associations_cut_the_texts_into_words_once(spark, data_root):
+    plan = Q.word_associations(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "pair-counts" in plan and "regexp_extract_all" not in plan
