@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomstat.functions.text import letter_run_tokens
+from loomstat.functions.text import computed_once, letter_run_tokens
 from loomstat.sources.runs import latest, mark_complete
 from loomstat.sources.tables import read_if_there
 
@@ -36,9 +36,13 @@ def stored_texts(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def signed_counts(texts: DataFrame, sign: int) -> DataFrame:
-    """``(token, files, n)`` of the texts, times ``sign``."""
-    per_file = texts.select("file_id", F.explode(letter_run_tokens("text")).alias("token")).groupBy("file_id", "token").agg(F.count(F.lit(1)).alias("n"))
-    return per_file.groupBy("token").agg((sign * F.count(F.lit(1))).alias("files"), (sign * F.sum("n")).alias("n"))
+    """``(token, files, n)`` of the texts, one row for each file, times ``sign``.
+
+    A text tells its words once more without repeats, so that tasks add up files and occurrences before the shuffle.
+    """
+    both = lambda words: F.array(F.struct(F.lit(0).alias("files"), words.alias("words")), F.struct(F.lit(1).alias("files"), F.array_distinct(words).alias("words")))
+    told = texts.select(F.inline(computed_once(letter_run_tokens("text"), both))).select("files", F.explode("words").alias("token"))
+    return told.groupBy("token").agg((sign * F.sum("files")).alias("files"), (sign * F.sum(1 - F.col("files"))).alias("n"))
 
 
 def current_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from conftest import files_df
 
 from loomstat.plans import large_files
-from loomstat.plans.corrections import apply_changes, current_counts
+from loomstat.plans.corrections import apply_changes, current_counts, signed_counts
 from loomstat.plans.large_files import pairs_of_pieces
 from loomstat.session import fresh_folder
 from loomstat.sources.pieces import PieceReader, text_pieces, write_text_files
@@ -73,3 +73,11 @@ def test_repeats_are_left_out_without_moving_texts(spark, data_root):
     raw.union(raw.limit(5)).repartition(12).write.parquet(f"{folder}/wiki_files.parquet")
     found = without_repeats(read_wiki_files(spark, folder))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, distinct_files(raw).collect()))
+
+
+def test_words_of_files_are_added_up_in_one_shuffle(spark, capsys):
+    texts = spark.createDataFrame([(1, "a b a"), (2, "B!"), (3, ""), (4, None)], "file_id long, text string")
+    counts = signed_counts(texts, -1)
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert {tuple(row) for row in counts.collect()} == {("a", -1, -2), ("b", -2, -2)}
