@@ -36,9 +36,13 @@ def split_articles(files: DataFrame) -> DataFrame:
 
 def word_index(articles: DataFrame) -> DataFrame:
     """``(file_id, article_no, article_id, token, n, weight)``: a word weighs more the more often the
-    article has it and the fewer articles do. Articles without words count among all articles."""
+    article has it and the fewer articles do. Articles without words count among all articles.
+
+    The articles' texts are dealt out before they are cut into words, so that the words of an article are
+    counted where it lies; the counts take several times the room of the texts.
+    """
     place = ("file_id", "article_no", "article_id")
-    words = articles.select(*place, F.explode(letter_run_tokens("text")).alias("token"))
+    words = articles.repartition("file_id", "article_no").select(*place, F.explode(letter_run_tokens("text")).alias("token"))
     counts = words.groupBy(*place, "token").agg(F.count(F.lit(1)).alias("n"))
     spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("_articles"))
     total = articles.select(F.count(F.lit(1))).scalar()

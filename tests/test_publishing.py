@@ -60,3 +60,10 @@ def test_model_ranks_leave_out_the_leaking_experiment(spark):
     report = spark.createDataFrame(cells, "target string, dataset string, feature_set string, metric string, min double, max double, mean double, stddev double")
     ranks = {(r.dataset, r.feature_set): r["rank"] for r in models.compare_models(report).collect()}
     assert ranks == {("ap", "Full"): 1, ("ap", "InvBool"): 2, ("b", "Full"): 3, ("anotp", "Full"): None}
+
+
+def test_words_are_counted_where_their_article_lies(spark, capsys):
+    found = spark.createDataFrame([(1, 0, "7", "one two two")], "file_id long, article_no int, article_id string, text string")
+    articles.word_index(found).explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert moves and not any("article_no#" in line and "token#" in line for line in moves)
