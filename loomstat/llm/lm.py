@@ -10,7 +10,8 @@ fails over to the next shorter context, at a cost. Each text is read once from l
 
 The n-grams stay distributed, in parts by hash. Texts are read in groups of a bounded size: a group
 asks each part for the n-grams that it has, and builds its pieces of the automaton from the answers.
-Hashes and counts travel as packed arrays, one row for each part and group.
+Hashes and counts travel as packed arrays, one row for each part and group. A share of the groups has
+its turn at a time, and what it sent is deleted before the next one starts.
 """
 
 from __future__ import annotations
@@ -26,16 +27,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstat.llm.batches import WordHashes, keep_in_worker, lowered_words, make_room, sliced, type_of, whole_text
+from loomstat.llm.batches import make_room, sliced, type_of, whole_text
 from loomstat.session import fresh_folder
 
-#: The token behind the last word of a text. It is also what stands before the first word.
-END = b""
+#: The token behind the last word of a text. It is also what stands before the first word. No text in UTF-8 has this byte.
+END = b" \xff "
 DISCOUNT = 0.75
 #: Bytes of text whose n-grams one task adds up, and that one group of texts holds.
 PART_BYTES, GROUP_BYTES = 24 << 20, 8 << 20
-#: Words for which one piece of the automaton is built.
+#: Words for which the arcs are laid out at once.
 PIECE_WORDS = 500_000
+#: Texts are scored in so many turns. Only one turn's texts, questions and answers are on disk at a time.
+TURNS = 3
+#: Bytes of text that are hashed at once, one text at least.
+HASHED_BYTES = 1 << 16
 OWNER = "language model"
 
 
@@ -58,12 +63,48 @@ def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(29))
 
 
+def byte_values() -> np.ndarray:
+    """A fixed random value for each byte, 0 for white space."""
+    values = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+    values[list(b" \t\n\v\f\r")] = 0
+    return values
+
+
+BYTE_VALUES = byte_values()
+#: An odd factor and its inverse in 64-bit arithmetic.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(count - 1, base, np.uint64)), dtype=np.uint64)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of the words of a text that begins with one: sums of its bytes' values times powers of a
+    factor, made independent of where the word stands."""
+    values = BYTE_VALUES[np.frombuffer(text, np.uint8)]
+    inside = values > 0
+    starts = np.flatnonzero(inside & ~np.append(False, inside[:-1]))
+    values *= powers(FACTOR, len(values))
+    sums = np.add.reduceat(values, starts) * powers(INVERSE, len(values))[starts]
+    return joined(sums, sums >> np.uint64(32))
+
+
 def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts with an END before, between and behind them, and the
-    number of words of each text with its END."""
-    hashes = keep_in_worker(OWNER, "hashes", WordHashes)
-    found = [hashes.of([*lowered_words(text), END]) for text in texts]
-    return np.concatenate([hashes.of([END]), *found]), np.array([len(words) for words in found], np.int64)
+    number of words of each text with its END. ``A-Z`` count as lower case."""
+    end, found, waiting, size = word_hashes(END), [], [], 0
+    for text in texts:
+        waiting += [text.encode("utf-8", "replace").lower(), END]
+        size += len(waiting[-2])
+        if size >= HASHED_BYTES:
+            found.append(word_hashes(b"".join(waiting)))
+            waiting, size = [], 0
+    if waiting:
+        found.append(word_hashes(b"".join(waiting)))
+    words = np.concatenate([end, *found])
+    return words, np.diff(np.flatnonzero(words == end))
 
 
 def leading_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -91,6 +132,11 @@ def ngrams_of(words: np.ndarray, end: np.uint64, order: int, tables: list[np.nda
         yield contexts, keys, np.flatnonzero(fit)
 
 
+def starts_of_runs(ordered: np.ndarray) -> np.ndarray:
+    """Where each different value starts in sorted ones."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
+
+
 def cuts(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """Where each part begins and ends in sorted keys."""
     parts = leading_bits(keys, bits)
@@ -139,8 +185,11 @@ def count_ngrams(texts: DataFrame, length: int, bits: int, tables: list[Broadcas
         for batch in sliced(batches, most=16 << 20, owner=OWNER):
             words, _ = hashed_words(batch.column("text").to_pylist())
             *_, (contexts, keys, at) = ngrams_of(words, words[0], length, [table.value for table in tables])
-            keys, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-            columns = {"keys": keys, "contexts": contexts[at[first]] if length > 1 else keys[:0], "n": n.astype(np.uint32)}
+            at = at[np.argsort(keys[at])]
+            starts = starts_of_runs(keys[at])
+            first, n = at[starts], np.diff(starts, append=len(at))
+            keys, contexts = keys[first], contexts[first] if length > 1 else keys[:0]
+            columns = {"keys": keys, "contexts": contexts, "n": n.astype(np.uint32)}
             yield pa.RecordBatch.from_pylist([{"part": part} | {name: column[cut].tobytes() for name, column in columns.items()} for part, cut in cuts(keys, bits)], dealt_schema)
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +198,10 @@ def count_ngrams(texts: DataFrame, length: int, bits: int, tables: list[Broadcas
         if not found:
             return
         keys, contexts, n = map(np.concatenate, zip(*found))
-        keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        n = np.bincount(at, n, len(keys)).astype(np.int64)
+        order = np.argsort(keys)
+        starts = starts_of_runs(keys[order])
+        first, n = order[starts], np.add.reduceat(n[order], starts, dtype=np.int64)
+        keys = keys[first]
         fit = n >= (least if length > 1 else 1)
         keys, first, n = keys[fit], first[fit], n[fit]
         rows = [{"part": part, "keys": steps(keys[cut]), "n": planes(n[cut]), "total": int(n[cut].sum())} for part, cut in cuts(keys, bits)]
@@ -195,7 +246,6 @@ class Automaton:
         ``space`` is what add-one unigrams divide by."""
         self.words, self.root = rows[0], len(n)
         left = np.append(1 - taken / np.maximum(n, 1), 1.0)
-        self.costs = array("d", np.log10(left).tobytes())
         chance = (n[self.words] + 1) / space
         # the longest context that ends at each word, and the next shorter one
         state = np.where(left[self.words] < 1, self.words, self.root)
@@ -210,29 +260,36 @@ class Automaton:
             fails[found[more]] = state[ends[more]]
             state[ends[more]] = found[more]
             arcs.append((ends, context, state[ends], np.log10(chance[ends])))
+        # what it costs each state to fail over until no context is left
+        own = self.costs = np.log10(left)
+        below = fails
+        for _ in rows[1:]:
+            self.costs, below = self.costs + own[below], fails[below]
         self.arcs, self.fails, self.state = arcs, array("q", fails.tobytes()), int(state[0])
 
-    def read(self, start: int, stop: int) -> list[float]:
+    def read(self, start: int, stop: int) -> np.ndarray:
         """Go on from the last state through the words from ``start`` to ``stop``: the log10
         probability of each."""
-        size, fails, costs = self.root + 1, self.fails, self.costs
-        arcs: dict[int, tuple[int, float]] = {}
-        for ends, context, state, chance in self.arcs:
+        # the arcs that each word has, by the length of their n-grams: where they start and end
+        shape = (len(self.arcs), len(self.words[start:stop]))
+        sources, targets, chances = np.full(shape, -1), np.zeros(shape, np.int64), np.zeros(shape)
+        for length, (ends, context, state, chance) in enumerate(self.arcs):
             piece = slice(*np.searchsorted(ends, [start, stop]))
-            keys, first = np.unique(context[piece] * size + self.words[ends[piece]], return_index=True)
-            arcs.update(zip(keys.tolist(), zip(state[piece][first].tolist(), chance[piece][first].tolist())))
-        state, scores = self.state, []
-        for word in self.words[start:stop].tolist():
-            score = 0.0
-            arc = arcs.get(state * size + word)
-            while arc is None:
-                score += costs[state]
+            at = ends[piece] - start
+            sources[length, at], targets[length, at], chances[length, at] = context[piece], state[piece], chance[piece]
+        fails, state, leads_to = self.fails, self.state, targets.tolist()
+        followed = bytearray()
+        for place, open_from in enumerate(zip(*sources.tolist())):
+            while state not in open_from:
                 state = fails[state]
-                arc = arcs.get(state * size + word)
-            state, chance = arc
-            scores.append(score + chance)
+            length = open_from.index(state)
+            state = leads_to[length][place]
+            followed.append(length)
+        arcs = np.frombuffer(followed, np.uint8), np.arange(len(followed))
+        # what failing over cost: from the state before each word to the one where its arc starts
+        before = np.append(self.state, targets[arcs])
         self.state = state
-        return scores
+        return self.costs[before[:-1]] - self.costs[sources[arcs]] + chances[arcs]
 
 
 def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text", order: int = 3, least: int = 2, piece_words: int = PIECE_WORDS) -> DataFrame:
@@ -271,7 +328,8 @@ def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", t
 
     def asked(texts: pa.Table) -> pa.Table:
         make_room(OWNER)
-        keys = np.unique(np.concatenate([keys for keys, _ in ngrams_asked(texts)[1]]))
+        keys = np.sort(np.concatenate([keys for keys, _ in ngrams_asked(texts)[1]]))
+        keys = keys[starts_of_runs(keys)]
         found = list(cuts(keys, bits))
         columns = [pa.array([part for part, _ in found], pa.int32()), pa.array([texts["group"][0].as_py()] * len(found), pa.int64()), pa.array([steps(keys[cut]) for _, cut in found], pa.binary())]
         return pa.Table.from_arrays(columns, ["part", "group", "keys"])
@@ -311,9 +369,12 @@ def score_texts(texts: DataFrame, held_out: Column, id_column: str = "doc_id", t
         columns = [sizes, *(np.add.reduceat(column, starts) for column in ((known > 0).astype(np.int64), np.log10((known + 1) / space), scores))]
         return pa.Table.from_arrays([texts["id"], texts["held_out"], *map(pa.array, columns)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    questions = rows.groupBy("group").applyInArrow(asked, "part int, group long, keys binary")
-    answers = questions.groupBy("part").cogroup(reduce(DataFrame.union, model).groupBy("part")).applyInArrow(answered, "group long, part int, n binary, taken binary")
-    result = rows.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(
-        scored, f"id {type_of(rows, 'id')}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    )
+    scores_schema = f"id {type_of(rows, 'id')}, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    with shuffles_dropped(spark):
+        for turn in range(TURNS):
+            own = rows.where(F.col("group") % TURNS == turn)
+            questions = own.groupBy("group").applyInArrow(asked, "part int, group long, keys binary")
+            answers = questions.groupBy("part").cogroup(reduce(DataFrame.union, model).groupBy("part")).applyInArrow(answered, "group long, part int, n binary, taken binary")
+            own.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(scored, scores_schema).write.parquet(f"{folder}/scores/{turn}")
+    result = spark.read.schema(scores_schema).parquet(*[f"{folder}/scores/{turn}" for turn in range(TURNS)])
     return result.select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(int(sums.total)).alias("train_tokens"), "base_score", "score")

@@ -129,6 +129,20 @@ def test_language_model_keeps_exact_unigrams(texts):
         assert got[i].base_score == pytest.approx(base)
 
 
+def test_hashed_words_are_equal_when_the_words_are():
+    # Made-up texts: control characters, other alphabets and a text longer than what is hashed at once.
+    texts = ["", " \n", "The the\tTHE\x0bx", "a\x00 a \x00a a\x1ca É é", " ".join(f"w{i % 9000}" for i in range(30_000)), "b a ab ba"]
+    words = [b"", *(word for text in texts for word in [*text.encode().lower().split(), b""])]
+    hashes, sizes = lm.hashed_words(texts)
+    assert sizes.tolist() == [len(text.encode().split()) + 1 for text in texts]
+    assert len(hashes) == len(words) and len(set(zip(hashes.tolist(), words))) == len(set(words)) == len(set(hashes.tolist()))
+
+
+def test_language_model_scores_are_read_without_another_shuffle(texts, capsys):
+    lm.score_texts(texts, F.lit(False)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def interpolated(counts: Counter, total: int, distinct: int, context: tuple, word: bytes) -> float:
     """The chance of a word behind a context, from the counts of all n-grams of one to three words."""
     if not context:
